@@ -12,7 +12,9 @@ works in three distributed steps over a long table ``(keys..., value)``:
    the bracket certain to contain the exact order statistic.
 3. Count the values below each bracket with a partial aggregate and run a
    cumulative window only over the distinct values inside the bracket, which
-   are at most about ``4 n / accuracy`` per group and target.
+   are at most about ``4 n / accuracy`` per group and target.  Groups of at
+   most ``4 * accuracy`` values skip the sketch and use their whole range,
+   which holds at most that many distinct values.
 
 The order statistics at ranks ``floor(1 + p (n - 1))`` and ``ceil(...)`` are
 then interpolated, as pandas, numpy and DuckDB's ``quantile_cont`` do.  A
@@ -30,10 +32,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _prob_name(p: float) -> str:
-    return f"{p:.6f}"
-
-
 def exact_quantiles_long(
     long_df: DataFrame,
     keys: Sequence[str],
@@ -69,11 +67,15 @@ def exact_quantiles_long(
             return F.col("vmax")
         return F.element_at(F.col("approx"), inner.index(b) + 1)
 
+    # Groups of at most ``small`` values use their whole range: their
+    # distinct values are bounded by ``small`` and the +-1 rank of the
+    # interpolation is wider than the sketch margin there.
+    small = F.col("n") <= F.lit(4 * accuracy)
     target_structs = [
         F.struct(
             F.lit(p).alias("p"),
-            approx_at(min(1.0, max(0.0, p - margin))).alias("lo"),
-            approx_at(min(1.0, max(0.0, p + margin))).alias("hi"),
+            F.when(small, F.col("vmin")).otherwise(approx_at(min(1.0, max(0.0, p - margin)))).alias("lo"),
+            F.when(small, F.col("vmax")).otherwise(approx_at(min(1.0, max(0.0, p + margin)))).alias("hi"),
         )
         for p in probs
     ]
