@@ -42,7 +42,7 @@ def clean_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_manifest(spark, data_dir)
 
 
-def row_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_row_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows after and removed at the raw, deduplicated and complete-port stages."""
     return stage_counts(spark, data_dir).select(
         F.col("stage_no").cast("int"), "stage", F.col("rows_after").cast("bigint"),
