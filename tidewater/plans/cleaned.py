@@ -14,10 +14,10 @@ or after dropping a column would merge rows that differ:
 
 The job writes the result as Parquet below the session's shared folder,
 replacing any earlier copy, and records the row count after each stage in a
-small reconciliation table beside it.  The counts are collected with a
-Spark ``Observation`` during the same write, so recording them costs no
-extra pass over the data.  Within one Python process the written table is
-reused by later jobs over the same source.
+small reconciliation table beside it.  The counts come from the Parquet
+footers of the written stages, so recording them costs no extra pass over
+the data.  Within one Python process the written table is reused by later
+jobs over the same source.
 """
 
 from __future__ import annotations
@@ -25,8 +25,7 @@ from __future__ import annotations
 import hashlib
 import threading
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidewater.operators import cleaning as C
@@ -72,46 +71,52 @@ def deduplicate_and_normalize(raw: DataFrame) -> DataFrame:
             .transform(C.normalize_text_columns, LABEL_COLUMNS))
 
 
-def clean(raw: DataFrame, observe: Observation | None = None) -> DataFrame:
-    """The cleaning plan from the raw manifest (lazy; nothing is written)."""
+def _check_raw(raw: DataFrame) -> None:
     for f in PASSENGER_SCHEMA.fields:
         if f.name not in raw.columns:
             raise ValueError(f"raw manifest lacks column {f.name}")
-    deduped = raw.transform(C.drop_duplicates)
-    median = C.exact_median(deduped, "age")
-    staged = deduped
-    if observe is not None:
-        staged = deduped.observe(observe, F.count(F.lit(1)).alias("deduplicated"))
-    normalized = (staged
-                  .transform(C.cast_boolean, "survived")
-                  .transform(C.normalize_text_columns, LABEL_COLUMNS)
-                  .transform(C.flag_nulls, "age", "age_missing")
-                  .transform(C.impute_from, "age", median, "median"))
-    return (normalized
+
+
+def finish(staged: DataFrame, median: DataFrame) -> DataFrame:
+    """Steps 4 to 7 from deduplicated, normalised rows and a one-row median."""
+    return (staged
+            .transform(C.flag_nulls, "age", "age_missing")
+            .transform(C.impute_from, "age", median, "median")
             .transform(C.drop_null_rows, PORT_COLUMNS)
             .transform(C.drop_columns, ["deck"])
             .transform(C.derive_family)
             .select(*[f.name for f in CLEANED_SCHEMA.fields]))
 
 
+def clean(raw: DataFrame) -> DataFrame:
+    """The whole cleaning as one lazy plan (nothing is written)."""
+    _check_raw(raw)
+    staged = deduplicate_and_normalize(raw)
+    return finish(staged, C.exact_median(staged, "age"))
+
+
 def _location(spark: SparkSession, source: str) -> str:
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return work_path(spark, "tables", f"cleaned_manifest_{digest}")
 
 
 def write_cleaned(spark: SparkSession, raw: DataFrame, location: str) -> None:
-    """Run the cleaning, write the table and its stage counts (overwriting)."""
-    raw_count = Observation("raw_rows")
-    dedup_count = Observation("dedup_rows")
-    observed_raw = raw.observe(raw_count, F.count(F.lit(1)).alias("raw"))
-    (clean(observed_raw, observe=dedup_count)
-     .write.mode("overwrite").parquet(f"{location}/rows"))
-    cleaned_rows = spark.read.parquet(f"{location}/rows").count()
-    counts = [int(raw_count.get["raw"]), int(dedup_count.get["deduplicated"]), int(cleaned_rows)]
+    """Run the cleaning and write the table and its stage counts (overwriting).
+
+    The deduplicated, normalised rows are written once as a staging table:
+    the median and the final rows both read it, so the whole-row shuffle of
+    the deduplication runs a single time, and a lost executor only costs the
+    tasks of the current stage.  Row counts come from the Parquet footers.
+    """
+    _check_raw(raw)
+    deduplicate_and_normalize(raw).write.mode("overwrite").parquet(f"{location}/staged")
+    staged = spark.read.parquet(f"{location}/staged")
+    finish(staged, C.exact_median(staged, "age")).write.mode("overwrite").parquet(f"{location}/rows")
+    counts = [raw.count(), staged.count(), spark.read.parquet(f"{location}/rows").count()]
     rows = []
     for (no, name), after in zip(STAGES, counts):
         removed = None if no == 0 else counts[no - 1] - after
-        rows.append((no, name, after, removed))
+        rows.append((no, name, int(after), removed))
     schema = "stage_no int, stage string, rows_after bigint, rows_removed bigint"
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(
         f"{location}/stages")
