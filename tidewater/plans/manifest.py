@@ -245,6 +245,21 @@ def largest_group_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.largest_group(cleaned_manifest(spark, data_dir), ["pclass", "sex"])
 
 
+def rate_by_family_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate and passenger count for every family size."""
+    return M.group_rate(cleaned_manifest(spark, data_dir), OUTCOME, ["family_size"])
+
+
+def dimension_label_consistency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label variants (case or white space only) in the voyage and station lists."""
+    from tidewater.sources.tables import read_stations
+
+    voyages = P.label_consistency(read_voyages(spark, data_dir), ["ship_name", "home_port"])
+    stations = P.label_consistency(read_stations(spark, data_dir), ["station_code", "site_name", "unit"])
+    return (voyages.select(F.lit("voyages").alias("table_name"), "*")
+            .unionByName(stations.select(F.lit("stations").alias("table_name"), "*")))
+
+
 def voyage_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per voyage: passengers, rate and mean fare, with ship and departure."""
     cleaned = cleaned_manifest(spark, data_dir)
