@@ -15,13 +15,14 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Put the columns of a one-row aggregate beside every row of ``df``.
 
-    ``one_row`` must be a global aggregate (exactly one row), so broadcasting
-    it is bounded by construction.  The join is an equi-join on a constant
-    key, which plans as a broadcast hash join.
+    ``one_row`` must be a global aggregate.  It becomes a scalar subquery:
+    Spark runs it once, inlines its value into the projection (no join at
+    all), and fails the query if it ever returns more than one row.
     """
-    key = "_attach_key"
-    right = F.broadcast(one_row.withColumn(key, F.lit(0)))
-    return df.withColumn(key, F.lit(0)).join(right, on=key, how="inner").drop(key)
+    names = one_row.columns
+    packed = one_row.select(F.struct(*names).alias("_row")).scalar()
+    return df.withColumn("_attached", packed).select(
+        *[F.col(c) for c in df.columns], *[F.col(f"_attached.{n}").alias(n) for n in names])
 
 
 def columns_of_type(df: DataFrame, kinds: Sequence[type]) -> list[str]:

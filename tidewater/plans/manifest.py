@@ -299,9 +299,10 @@ def head_rows_job(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def fare_ranking_job(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Rows ranked by fare (competition ranking), every row with rank <= k.
 
-    The k-th fare is found first with a top-k (each task keeps k rows);
-    rows at or above it are then ranked, so only about k rows are sorted
-    in one task however large the table.
+    The k-th highest fare is found with a top-k (each task keeps k rows).
+    Ranks then come from row counts per distinct fare at or above it -- at
+    most k values -- so rows tied at the boundary are all kept without
+    sorting them in one task.
     """
     cleaned = cleaned_manifest(spark, data_dir).select("voyage_id", "pclass", "sex", "fare")
     top = cleaned.where(F.col("fare").isNotNull()).orderBy(F.desc("fare")).limit(k)
@@ -309,10 +310,16 @@ def fare_ranking_job(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     # Null fares rank after every fare; they are only reachable when fewer
     # than k rows have a fare.
     candidates = attach_row(cleaned, cutoff).where(
-        (F.col("fare") >= F.col("_cut")) | (F.col("_m") < k))
-    ranked = candidates.withColumn(
-        "rank", F.rank().over(Window.orderBy(F.desc_nulls_last("fare"))).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("rank", "voyage_id", "pclass", "sex", "fare")
+        (F.col("fare") >= F.col("_cut")) | (F.col("_m") < k)).drop("_cut", "_m")
+    per_fare = candidates.groupBy("fare").agg(F.count(F.lit(1)).alias("_c"))
+    # At most k + 1 distinct fares (nulls included): a small table.
+    before = F.sum("_c").over(Window.orderBy(F.desc_nulls_last("fare"))
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = per_fare.select(F.col("fare").alias("_rank_fare"),
+                            (F.coalesce(before, F.lit(0)) + 1).cast("int").alias("rank"))
+    return (candidates.join(F.broadcast(ranks), F.col("fare").eqNullSafe(F.col("_rank_fare")), "inner")
+            .where(F.col("rank") <= k)
+            .select("rank", "voyage_id", "pclass", "sex", "fare"))
 
 
 # --------------------------------------------------------------------------
