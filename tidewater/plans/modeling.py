@@ -52,6 +52,6 @@ def kmeans_fit_job(spark: SparkSession, data_dir: str, k: int = 3, starts: int =
                     names=["age_c", "fare_log_c", "family_size_c"])
 
 
-def kmeans_elbow_job(spark: SparkSession, data_dir: str, starts: int = 4, seed: int = 42) -> DataFrame:
+def kmeans_elbow_job(spark: SparkSession, data_dir: str, starts: int = 10, seed: int = 42) -> DataFrame:
     feats = clustering_features(cleaned_manifest(spark, data_dir))
     return K.elbow(feats, SCALED, range(1, 10), starts=starts, seed=seed)
