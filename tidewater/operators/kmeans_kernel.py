@@ -1,0 +1,131 @@
+"""Per-task k-means arithmetic for many starts at once, in numpy.
+
+Each function returns a callable for ``mapInPandas`` that reduces the
+points of a task to a few rows per start: per (start, cluster) counts and
+coordinate sums for a Lloyd round, or each start's best seeding candidate.
+Spark sums or picks over those rows afterwards, so no point ever leaves its
+task and the driver receives starts x k rows per round.
+
+This module only uses numpy, pandas and the standard library so that it can
+be shipped to Python workers by value.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _mix(h: np.ndarray) -> np.ndarray:
+    """The splitmix64 finaliser over uint64 values (wrapping arithmetic)."""
+    z = h.astype(np.uint64)
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (z ^ (z >> np.uint64(31))) & _MASK
+
+
+def uniform(h: np.ndarray, start: int, step: int) -> np.ndarray:
+    """Seeded uniform in (0, 1) per point from its content hash, one stream per start and step."""
+    salt = np.uint64((start * 0x9E3779B97F4A7C15 + step * 0xD1B54A32D192ED03 + 1) & 0xFFFFFFFFFFFFFFFF)
+    z = _mix(h.astype(np.int64).view(np.uint64) ^ salt)
+    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
+def nearest(x: np.ndarray, centres: np.ndarray, chunk_bytes: int = 1 << 25) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre index (lowest on ties) and squared distance.
+
+    ``x`` is (n, d) and ``centres`` (starts, k, d), padded with infinite
+    coordinates where a start has fewer centres; results are (starts, n).
+    Rows are taken in chunks so the work array stays under ``chunk_bytes``.
+    """
+    starts, k, d = centres.shape
+    n = x.shape[0]
+    idx = np.empty((starts, n), dtype=np.int64)
+    best = np.empty((starts, n), dtype=np.float64)
+    rows = max(1, chunk_bytes // (8 * starts * k * d))
+    for lo in range(0, n, rows):
+        part = x[lo:lo + rows]
+        diff = part[None, :, None, :] - centres[:, None, :, :]
+        d2 = np.einsum("snkd,snkd->snk", diff, diff)
+        i = d2.argmin(axis=2)
+        idx[:, lo:lo + rows] = i
+        best[:, lo:lo + rows] = np.take_along_axis(d2, i[..., None], axis=2)[..., 0]
+    return idx, best
+
+
+def round_sums(cols: list[str], starts: list[int], centres: np.ndarray):
+    """Per task: (start, cluster, n, d2, x0..) for the nearest-centre assignment.
+
+    Sums are accumulated over all batches of the task, so each task emits
+    at most starts x k rows.
+    """
+    k, d = centres.shape[1], centres.shape[2]
+
+    def run(batches):
+        n = np.zeros((len(starts), k), dtype=np.int64)
+        d2 = np.zeros((len(starts), k))
+        xs = np.zeros((len(starts), k, d))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[cols].to_numpy(dtype=np.float64)
+            idx, dist = nearest(x, centres)
+            for si in range(len(starts)):
+                n[si] += np.bincount(idx[si], minlength=k)
+                d2[si] += np.bincount(idx[si], weights=dist[si], minlength=k)
+                for j in range(d):
+                    xs[si, :, j] += np.bincount(idx[si], weights=x[:, j], minlength=k)
+        si, c = np.nonzero(n)
+        if len(si):
+            row = {"start": np.asarray(starts, dtype=np.int32)[si], "cluster": c.astype(np.int32),
+                   "n": n[si, c], "d2": d2[si, c]}
+            for j in range(d):
+                row[f"x{j}"] = xs[si, c, j]
+            yield pd.DataFrame(row)
+
+    return run
+
+
+def round_schema(d: int) -> str:
+    return "start int, cluster int, n bigint, d2 double, " + ", ".join(f"x{j} double" for j in range(d))
+
+
+def seed_candidates(cols: list[str], hash_col: str, starts: list[int], streams: list[int], step: int,
+                    centres: np.ndarray | None):
+    """Per batch and start: the point with the smallest exponential key.
+
+    With no centres the key is the uniform itself (a uniform first pick);
+    otherwise it is -ln(u) / D^2, D the distance to the start's nearest
+    chosen centre, which picks a point with probability proportional to
+    D^2.  Points at distance 0 are never picked.  ``streams[i]`` numbers
+    the random stream of ``starts[i]``.
+    """
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[cols].to_numpy(dtype=np.float64)
+            h = pdf[hash_col].to_numpy()
+            rows = []
+            if centres is not None:
+                _, d2 = nearest(x, centres)
+            for si, s in enumerate(starts):
+                u = uniform(h, streams[si], step)
+                if centres is None:
+                    key = u
+                else:
+                    with np.errstate(divide="ignore"):
+                        key = np.where(d2[si] > 0, -np.log(u) / np.where(d2[si] > 0, d2[si], 1.0), np.inf)
+                best = int(np.argmin(key))
+                if np.isfinite(key[best]):
+                    rows.append((s, float(key[best]), *[float(v) for v in x[best]]))
+            if rows:
+                yield pd.DataFrame(rows, columns=["start", "key", *[f"x{j}" for j in range(len(cols))]])
+
+    return run
+
+
+def seed_schema(d: int) -> str:
+    return "start int, key double, " + ", ".join(f"x{j} double" for j in range(d))
