@@ -94,23 +94,28 @@ def duplicate_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 def duplicate_sensitivity(df: DataFrame) -> DataFrame:
     """Repeat counts with all columns and with each column left out in turn.
 
-    One grouping-sets aggregate computes every column subset in a single
-    scan and shuffle; ``grouping_id`` identifies the left-out column.
+    The table is first folded into its distinct rows with their copy counts
+    (a partial aggregate, so hot rows fold before the shuffle); that gives
+    the all-columns count directly.  One grouping-sets aggregate over the
+    folded rows then counts every leave-one-out subset in a single pass,
+    spread over the folded table's partitions; ``grouping_id`` identifies
+    the left-out column.
     """
     names = df.columns
     cols = [F.col(n) for n in names]
-    sets = [cols] + [[F.col(m) for m in names if m != n] for n in names]
-    grouped = (df.groupingSets(sets, *cols)
-               .agg(F.count(F.lit(1)).alias("_c"), F.grouping_id(*cols).alias("_gid")))
-    per_set = grouped.groupBy("_gid").agg((F.sum("_c") - F.count(F.lit(1))).alias("duplicates"))
+    folded = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    whole = folded.agg((F.sum("_c") - F.count(F.lit(1))).alias("duplicates")).select(
+        F.lit(0).cast("bigint").alias("_gid"), "duplicates")
+    sets = [[F.col(m) for m in names if m != n] for n in names]
+    grouped = (folded.groupingSets(sets, *cols)
+               .agg(F.sum("_c").alias("_c"), F.grouping_id(*cols).alias("_gid")))
+    per_set = (grouped.groupBy("_gid").agg((F.sum("_c") - F.count(F.lit(1))).alias("duplicates"))
+               .select(F.col("_gid").cast("bigint").alias("_gid"), "duplicates"))
     k = len(names)
-    label = F.lit(None).cast("string")
-    for i, n in enumerate(names):
-        label = F.when(F.col("_gid") == (1 << (k - 1 - i)), F.lit(n)).otherwise(label)
     labels = df.sparkSession.createDataFrame(
         [(0, None)] + [(1 << (k - 1 - i), n) for i, n in enumerate(names)],
         "_gid bigint, left_out string")
-    return (labels.join(per_set.withColumn("_gid", F.col("_gid").cast("bigint")), "_gid", "left")
+    return (labels.join(whole.unionByName(per_set), "_gid", "left")
             .select("left_out", F.coalesce(F.col("duplicates"), F.lit(0)).cast("bigint").alias("duplicates")))
 
 
