@@ -61,3 +61,58 @@ def test_kmeans_separated_clusters(spark):
     assert elbow[1] == pytest.approx(3 * 600)
     assert elbow[3] < elbow[2] < elbow[1]
     assert fit[0]["inertia"] == pytest.approx(elbow[3], rel=0.02)
+
+
+def test_kmeans_kernel_matches_brute_force():
+    from tidewater.operators import kmeans_kernel as KK
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(0, 1, (257, 2))
+    x[:5] = [0.5, 0.0]  # equidistant from the first two centres of start 0
+    centres = np.full((2, 3, 2), np.inf)
+    centres[0] = [[0.0, 0.0], [1.0, 0.0], [5.0, 5.0]]
+    centres[1, :2] = [[-1.0, -1.0], [1.0, 1.0]]  # padded: one centre fewer
+    idx, d2 = KK.nearest(x, centres, chunk_bytes=256)
+    for s in range(2):
+        full = ((x[:, None, :] - centres[s][None, :, :]) ** 2).sum(axis=2)
+        assert (idx[s] == full.argmin(axis=1)).all()
+        assert np.allclose(d2[s], full.min(axis=1))
+    assert (idx[0, :5] == 0).all() and (idx[1] < 2).all()
+
+    import pandas as pd
+    batches = [pd.DataFrame(x[:100], columns=["a", "b"]), pd.DataFrame(x[100:], columns=["a", "b"])]
+    out = pd.concat(KK.round_sums(["a", "b"], [7, 9], centres)(iter(batches)))
+    for s, start in enumerate([7, 9]):
+        mine = out[out["start"] == start].set_index("cluster")
+        assert mine["n"].sum() == len(x)
+        for c, row in mine.iterrows():
+            hit = idx[s] == c
+            assert row["n"] == hit.sum()
+            assert row["x0"] == pytest.approx(x[hit, 0].sum())
+            assert row["d2"] == pytest.approx(d2[s][hit].sum())
+
+
+def test_kmeans_laws_with_repeated_points(spark):
+    rng = np.random.default_rng(4)
+    pts = [tuple(map(float, p)) for p in rng.normal(0, 1, (300, 2))]
+    pts += [(3.0, 3.0)] * 200 + [(-3.0, 3.0)] * 100  # heavy repeats of two points
+    df = spark.createDataFrame(pts, "a double, b double")
+    one = sorted(tuple(r) for r in K.kmeans(df.repartition(1), ["a", "b"], 3, starts=4).collect())
+    many = sorted(tuple(r) for r in K.kmeans(df.repartition(7), ["a", "b"], 3, starts=4).collect())
+    assert [r[:2] for r in one] == [r[:2] for r in many]
+    assert np.allclose([r[2:] for r in one], [r[2:] for r in many])
+    assert sum(r[1] for r in one) == len(pts)
+    arr = np.array(pts)
+    cent = np.array([r[2:4] for r in one])
+    assign = ((arr[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    for i, r in enumerate(one):
+        assert np.allclose(arr[assign == i].mean(axis=0), cent[i], atol=1e-6)
+    inertia = ((arr - cent[assign]) ** 2).sum()
+    assert one[0][4] == pytest.approx(inertia, rel=1e-9)
+
+
+def test_kmeans_fewer_distinct_points_than_k(spark):
+    df = spark.createDataFrame([(0.0, 0.0)] * 5 + [(1.0, 1.0)] * 3, "a double, b double")
+    fit = K.kmeans(df, ["a", "b"], 3, starts=2).collect()
+    assert sorted(r["size"] for r in fit) == [3, 5]
+    assert fit[0]["inertia"] == pytest.approx(0.0)
