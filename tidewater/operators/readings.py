@@ -104,5 +104,26 @@ def readings_quality(readings: DataFrame, stations: DataFrame, late_days: int =
                     "sentinels", "late", F.coalesce(F.col("listed"), F.lit(False)).alias("listed")))
 
 
-__all__ = ["clean_value", "current_readings", "merge_current", "monthly_means",
+def late_arrivals(readings: DataFrame, late_days: int = 30) -> DataFrame:
+    """Feed latency per series and UTC load month, over every delivered row.
+
+    ``rows`` counts all rows loaded in the month (repeats and revisions
+    included), ``late`` those loaded more than ``late_days`` after they were
+    observed, ``late_pct`` their percentage, and ``max_delay_days`` the
+    longest gap between observation and load.  A partial aggregate, so a
+    hot series folds on the map side.
+    """
+    late = F.col("loaded_at") > F.col("observed_at") + F.expr(f"INTERVAL {int(late_days)} DAYS")
+    delay = (F.unix_micros("loaded_at") - F.unix_micros("observed_at")) / F.lit(86400e6)
+    return (readings
+            .select("series_id", utc_month_end("loaded_at").alias("load_month"),
+                    late.alias("_late"), delay.alias("_delay"))
+            .groupBy("series_id", "load_month")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late"),
+                 F.max("_delay").alias("max_delay_days"))
+            .select("series_id", "load_month", "rows", "late",
+                    (F.col("late") * F.lit(100.0) / F.col("rows")).alias("late_pct"), "max_delay_days"))
+
+
+__all__ = ["clean_value", "current_readings", "late_arrivals", "merge_current", "monthly_means",
            "readings_quality", "utc_month_end"]

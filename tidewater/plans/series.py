@@ -46,6 +46,11 @@ def readings_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.readings_quality(read_readings(spark, data_dir), read_stations(spark, data_dir))
 
 
+def readings_late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the feed delivers: late rows per series and load month."""
+    return R.late_arrivals(read_readings(spark, data_dir))
+
+
 def monthly_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.monthly_series(current_readings(spark, data_dir))
 
