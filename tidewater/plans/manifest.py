@@ -250,6 +250,15 @@ def rate_by_family_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.group_rate(cleaned_manifest(spark, data_dir), OUTCOME, ["family_size"])
 
 
+def rate_by_class_who_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rate and count per class and passenger kind (man, woman, child).
+
+    Within each class it shows whether children fared like the women or the
+    men, which separates a "women and children first" effect from class.
+    """
+    return M.group_rate(cleaned_manifest(spark, data_dir), OUTCOME, ["pclass", "who"])
+
+
 def dimension_label_consistency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label variants (case or white space only) in the voyage and station lists."""
     from tidewater.sources.tables import read_stations
