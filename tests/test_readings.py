@@ -72,3 +72,27 @@ def test_stream_survives_a_restart(spark, data_root):
 
     assert_same_rows([tuple(r) for r in read_monthly(spark, f"{base}/monthly").collect()],
                      [tuple(r) for r in monthly_means(want).collect()])
+
+
+def test_late_arrivals_boundary_and_load_month(spark):
+    from tidewater.operators.readings import late_arrivals
+
+    obs = dt.datetime(2021, 1, 1, 0, 0)
+    day30 = obs + dt.timedelta(days=30)
+    # Invented deliveries: exactly 30 days (not late), one microsecond more
+    # (late, twice: a repeat), and a row loaded two hours after observation
+    # but in the next month.
+    rows = [
+        (7, obs, 1.0, None, day30),
+        (7, obs, 1.5, "revised", day30 + dt.timedelta(microseconds=1)),
+        (7, obs, 1.5, "revised", day30 + dt.timedelta(microseconds=1)),
+        (7, dt.datetime(2021, 1, 31, 23, 0), float("nan"), None, dt.datetime(2021, 2, 1, 1, 0)),
+    ]
+    got = {r["load_month"]: r for r in late_arrivals(spark.createDataFrame(rows, READINGS_SCHEMA)).collect()}
+    jan = got[dt.date(2021, 1, 31)]
+    assert (jan["rows"], jan["late"]) == (3, 2)
+    assert abs(jan["late_pct"] - 200.0 / 3) < 1e-9
+    assert abs(jan["max_delay_days"] - (30 + 1e-6 / 86400)) < 1e-9
+    feb = got[dt.date(2021, 2, 28)]
+    assert (feb["rows"], feb["late"], feb["late_pct"]) == (1, 0, 0.0)
+    assert abs(feb["max_delay_days"] - 2 / 24) < 1e-12
