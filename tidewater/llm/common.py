@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,3 +97,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def parts_for(rows: int, per_part: int) -> int:
     return max(1, math.ceil(rows / per_part))
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], column: str) -> Iterator[pd.DataFrame]:
+    """Runs of equal ``column`` from sorted batches, each run whole."""
+    rest: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = batch[column].to_numpy()
+        cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
+        if rest and rest[-1][column].iloc[-1] != values[0]:
+            yield pd.concat(rest) if len(rest) > 1 else rest[0]
+            rest = []
+        for start, end in zip([0, *cuts[:-1]], cuts):
+            yield pd.concat([*rest, batch.iloc[start:end]]) if rest else batch.iloc[start:end]
+            rest = []
+        rest.append(batch.iloc[cuts[-1] if len(cuts) else 0:])
+    if rest:
+        yield pd.concat(rest) if len(rest) > 1 else rest[0]
+
+
+def by_group(table: DataFrame, column: str) -> DataFrame:
+    """Rows of one group together, in one partition and in order."""
+    return table.repartition(column).sortWithinPartitions(column)
