@@ -32,13 +32,13 @@ def _entries(word: str) -> tuple[str, ...]:
     return (word, *(f"{word[:n]}~" for n in STEMS if len(word) > n))
 
 
-def _features(text: str | None, lexicon: dict[str, float]) -> list[float]:
+def _features(text: str | None, lexicon: dict[str, float], weights: dict[str, float]) -> list[float]:
+    """Dense features of one text; ``weights`` remembers the words that were looked up."""
     text = text or ""
     words = _WORD.findall(text)
     n, size = max(1, len(words)), max(1, len(text))
     hits = strongest = total = near = insults = 0.0
     second = hit = -100
-    weights: dict[str, float] = {}
     for place, word in enumerate(words):
         weight = weights.get(word)
         if weight is None:
@@ -66,7 +66,8 @@ def features(text: Column, lexicon: dict[str, float]) -> Column:
     """Lexicon densities, second-person proximity, capitals, punctuation and obfuscation rates of a text."""
     @F.pandas_udf("array<double>")
     def dense(texts: pd.Series) -> pd.Series:
-        return pd.Series([_features(t, lexicon) for t in texts])
+        weights: dict[str, float] = {}
+        return pd.Series([_features(t, lexicon, weights) for t in texts])
 
     return dense(text)
 
