@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import fresh_path
+
 #: A run of letters, digits and non-ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: A run of characters other than ASCII white space.
@@ -41,6 +43,13 @@ def sha256_text(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """The table as Parquet below the session's shared folder: smaller than a checkpoint, and as safe."""
+    path = fresh_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def meeting_blocks(table: DataFrame, key: str, member: str, most: int) -> DataFrame:
     """Split large groups so that any two members of a group still meet.
 

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import by_group, meeting_blocks, read_table, text_key, whole_groups
+from tidewater.llm.common import by_group, meeting_blocks, read_table, text_key, whole_groups, written
 
 #: Bytes of the strings by which segments are aligned.
 GRAM = 24
@@ -36,19 +36,18 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def segments(raw: bytes, length: int) -> pd.DataFrame:
+def segments(raw: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Cut the windows of ``length`` bytes into runs that share an anchor.
 
     A window's anchor is the ``GRAM``-byte string in it with the lowest hash,
     the first of equals, so equal windows have equal anchors at equal places.
-    ``start`` and ``n`` name the run's windows, ``lead`` the anchor's distance
-    from the first; ``anchor`` and ``whole`` are hashes of the anchor and of
-    all bytes under the run's windows.
+    Returns a value for each run in ``anchor`` and ``whole``, hashes of the
+    anchor and of all bytes under the run's windows, ``start``, ``lead``, the
+    anchor's distance from the first window, and ``n``, the number of windows.
     """
     n = len(raw)
     if n < length:
-        empty = np.empty(0, np.int64)
-        return pd.DataFrame({"anchor": empty, "whole": empty, "start": empty, "lead": empty, "n": empty})
+        return (np.empty(0, np.int64),) * 5
     up, down = _powers_to(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE[np.frombuffer(raw, np.uint8)] * up[:n], out=sums[1:])
@@ -67,7 +66,7 @@ def segments(raw: bytes, length: int) -> pd.DataFrame:
     count = np.diff(np.append(start, windows))
     place = anchors[start].astype(np.int64)
     whole = _mixed((sums[start + count - 1 + length] - sums[start]) * down[start] + count.astype(np.uint64))
-    return pd.DataFrame({"anchor": grams[place].astype(np.int64), "whole": whole.astype(np.int64), "start": start, "lead": place - start, "n": count})
+    return grams[place].astype(np.int64), whole.astype(np.int64), start, place - start, count
 
 
 def repeated_windows(texts: list[bytes], leads: np.ndarray, length: int) -> np.ndarray:
@@ -151,28 +150,28 @@ def _covered(size: int, spans: list, length: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def repeated_spans(documents: DataFrame, texts: DataFrame, length: int, most: int) -> DataFrame:
-    """Runs of repeated windows, as ``doc_id, _key, _spans`` with ``start, n, marks`` for each run.
+def _cut(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        runs = [segments((t or "").encode("utf-8", "surrogatepass"), length) for t in batch["text"]]
+        found = dict(zip(("anchor", "whole", "start", "lead", "n"), map(np.concatenate, zip(*runs))))
+        sizes = [len(r[0]) for r in runs]
+        yield pd.DataFrame({"_id": np.repeat(batch["_id"].to_numpy(), sizes), "_key": np.repeat(batch["_key"].to_numpy(), sizes), **found})
 
-    ``texts`` holds the same documents dealt out by id and text.
-    """
-    @F.pandas_udf("array<struct<anchor:bigint,whole:bigint,start:int,lead:smallint,n:smallint>>")
-    def cut(column: pd.Series) -> pd.Series:
-        return pd.Series([segments((t or "").encode("utf-8", "surrogatepass"), length).to_dict("records") for t in column])
 
-    places = documents.select("doc_id", "_key", F.explode(cut("text")).alias("_s")).select("doc_id", "_key", "_s.*")
+def repeated_spans(texts: DataFrame, length: int, most: int) -> DataFrame:
+    """Runs of repeated windows of ``texts(_id, _key, text)``, as ``_id, _key, _spans`` with ``start, n, marks`` for each run."""
+    places = texts.mapInPandas(lambda b: _cut(b, length), "_id long, _key long, anchor long, whole long, start int, lead short, n short")
     anchors = (places.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses"), (F.min("whole") == F.max("whole")).alias("alike"))
                .where("uses > 1").drop("uses"))
-    met = places.join(anchors, "anchor").checkpoint()
+    met = written(places.join(anchors, "anchor"), "anchors")
     mixed = met.where("not alike")
-    one = F.struct("doc_id", "_key", "start", "lead", "n")
-    kinds = (mixed.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("uses"), F.first(one).alias("_one"))).checkpoint()
+    one = F.struct("_id", "_key", "start", "lead", "n")
+    kinds = written(mixed.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("uses"), F.min(one).alias("_one")), "kinds")
     blocks = meeting_blocks(kinds.select("anchor", "whole", "_one"), "anchor", "whole", most)
-    wanted = (blocks.select("block", "anchor", "whole", "_one.*").groupBy("doc_id", "_key")
-              .agg(F.collect_list(F.struct("block", "anchor", "whole", "start", "lead", "n")).alias("_w"))
-              .select(F.col("doc_id").alias("_id"), F.col("_key").alias("_text"), "_w"))
+    wanted = (blocks.select("block", "anchor", "whole", "_one.*").groupBy("_id", "_key")
+              .agg(F.collect_list(F.struct("block", "anchor", "whole", "start", "lead", "n")).alias("_w")))
     raw = F.col("text").cast("binary")
-    pieces = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")))
+    pieces = (texts.join(wanted, ["_id", "_key"])
               .select(F.explode(F.transform("_w", lambda w: F.struct(
                   w["block"].alias("block"), w["anchor"].alias("anchor"), w["whole"].alias("whole"), w["lead"].alias("lead"), w["n"].alias("n"),
                   F.substring(raw, w["start"] + 1, w["n"] - 1 + length).alias("bytes")))).alias("_p")).select("_p.*"))
@@ -180,9 +179,9 @@ def repeated_spans(documents: DataFrame, texts: DataFrame, length: int, most: in
              .groupBy("anchor", "whole").agg(F.collect_list("marks").alias("_marks")))
     several = kinds.where("uses > 1").select("anchor", "whole", F.lit(None).cast("array<binary>").alias("_marks"))
     single = marks.join(kinds.where("uses = 1").select("anchor", "whole"), ["anchor", "whole"])
-    told = mixed.join(several.unionByName(single), ["anchor", "whole"]).select("doc_id", "_key", "start", "n", F.explode_outer("_marks").alias("marks"))
-    alike = met.where("alike").select("doc_id", "_key", "start", "n", F.lit(None).cast("binary").alias("marks"))
-    return alike.union(told).groupBy("doc_id", "_key").agg(F.collect_list(F.struct("start", "n", "marks")).alias("_spans"))
+    told = mixed.join(several.unionByName(single), ["anchor", "whole"]).select("_id", "_key", "start", "n", F.explode_outer("_marks").alias("marks"))
+    alike = met.where("alike").select("_id", "_key", "start", "n", F.lit(None).cast("binary").alias("marks"))
+    return alike.union(told).groupBy("_id", "_key").agg(F.collect_list(F.struct("start", "n", "marks")).alias("_spans"))
 
 
 def cut_repeated_text(documents: DataFrame, length: int = 200, most: int = 2_000) -> DataFrame:
@@ -198,10 +197,9 @@ def cut_repeated_text(documents: DataFrame, length: int = 200, most: int = 2_000
     as empty; texts under ``length`` bytes stay whole; repeated rows are copies
     of each other, so both lose their text; other columns are ignored.
     """
-    keyed = documents.select("doc_id", text_key(F.col("text")).alias("_key"), "text")
-    texts = keyed.repartition("doc_id", "_key")
-    spans = (repeated_spans(keyed, texts, length, most)
-             .select(F.col("doc_id").alias("_id"), F.col("_key").alias("_text"), "_spans"))
+    no_id = F.lit(-2**63)
+    texts = documents.select(F.coalesce("doc_id", no_id).alias("_id"), F.coalesce(text_key(F.col("text")), F.lit(0)).alias("_key"), "text")
+    spans = repeated_spans(texts, length, most)
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     def removed(column: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -217,8 +215,8 @@ def cut_repeated_text(documents: DataFrame, length: int = 200, most: int = 2_000
             rows.append((len(raw), gone, runs, hashlib.sha256(kept).hexdigest(), kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return (texts.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key").eqNullSafe(F.col("_text"))), "left")
-            .select("doc_id", removed("text", "_spans").alias("_r")).select("doc_id", "_r.*"))
+    return (texts.join(spans, ["_id", "_key"], "left")
+            .select(F.nullif(F.col("_id"), no_id).alias("doc_id"), removed("text", "_spans").alias("_r")).select("doc_id", "_r.*"))
 
 
 def repeated_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
