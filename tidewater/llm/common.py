@@ -57,9 +57,10 @@ def meeting_blocks(table: DataFrame, key: str, member: str, most: int) -> DataFr
     into parts by a hash of ``member``, and every pair of parts forms a block,
     so no block holds much over ``2 * most`` rows and no pair is lost.  Rows of
     groups with a single member are left out: they have nobody to meet.  Adds
-    ``block``, a hash that names the block.
+    ``block``, a hash that names the block.  The sizes go through a written
+    table, so that the join deals both sides anew and Spark can split a hot key.
     """
-    sizes = table.groupBy(key).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    sizes = written(table.groupBy(key).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1"), "sizes")
     parts = F.ceil(F.col("_size") / F.lit(most)).cast("int")
     part = F.pmod(F.xxhash64(F.lit("part"), F.col(member)), F.col("_parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("_parts") - 1), lambda o: o != F.col("_part"))

@@ -161,8 +161,8 @@ def _cut(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]
 def repeated_spans(texts: DataFrame, length: int, most: int) -> DataFrame:
     """Runs of repeated windows of ``texts(_id, _key, text)``, as ``_id, _key, _spans`` with ``start, n, marks`` for each run."""
     places = texts.mapInPandas(lambda b: _cut(b, length), "_id long, _key long, anchor long, whole long, start int, lead short, n short")
-    anchors = (places.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses"), (F.min("whole") == F.max("whole")).alias("alike"))
-               .where("uses > 1").drop("uses"))
+    anchors = written(places.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses"), (F.min("whole") == F.max("whole")).alias("alike"))
+                      .where("uses > 1").drop("uses"), "anchor-uses")
     met = written(places.join(anchors, "anchor"), "anchors")
     mixed = met.where("not alike")
     one = F.struct("_id", "_key", "start", "lead", "n")
