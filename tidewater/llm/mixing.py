@@ -18,12 +18,12 @@ def apportion(parties: DataFrame, house: str, party: list[str], votes: str, seat
     are ranked.  Ties go to the party that sorts first.  Adds ``won``.
     """
     of_house = W.partitionBy(house)
-    share = F.col(votes) / F.col("_votes")
-    rounded = lambda total: F.greatest(F.lit(0), F.floor(share * total + 0.5)).cast("long")
+    share = F.try_divide(F.col(votes), F.col("_votes"))
+    rounded = lambda total: F.greatest(F.lit(0), F.floor(F.coalesce(share, F.lit(0.0)) * total + 0.5)).cast("long")
     bounds = (parties.withColumn("_votes", F.sum(votes).over(of_house).cast("double"))
               .withColumn("_n", F.count(F.lit(1)).over(of_house))
-              .withColumn("_sure", F.coalesce(rounded(F.col(seats) - F.col("_n") / 2), F.lit(0)))
-              .withColumn("_most", F.coalesce(rounded(F.col(seats) + F.col("_n") / 2), F.lit(0)))
+              .withColumn("_sure", rounded(F.col(seats) - F.col("_n") / 2))
+              .withColumn("_most", rounded(F.col(seats) + F.col("_n") / 2))
               .withColumn("_left", F.col(seats) - F.sum("_sure").over(of_house)))
     quotients = (bounds.where("_most > _sure")
                  .withColumn("_k", F.explode(F.sequence("_sure", F.col("_most") - 1)))
