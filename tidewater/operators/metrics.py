@@ -205,7 +205,7 @@ def linear_association(df: DataFrame, a: str, b: str, by: str) -> DataFrame:
     out = overall.unionByName(per.select(by, "n", "_cov", "_sa", "_sb"))
     r = F.when((F.col("n") >= 2) & (F.col("_sa") > 0) & (F.col("_sb") > 0),
                F.col("_cov") / (F.col("_sa") * F.col("_sb")))
-    return out.select(by, "n", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("r"))
+    return out.select(by, "n", F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))).alias("r"))
 
 
 def composition_share(df: DataFrame, group: str, stratum: str) -> DataFrame:

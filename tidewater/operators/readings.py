@@ -85,7 +85,7 @@ def readings_quality(readings: DataFrame, stations: DataFrame, late_days: int =
     distinct = readings.groupBy("series_id", "observed_at", "value", "flag", "loaded_at").agg(
         F.count(F.lit(1)).alias("c"))
     v = F.col("value")
-    late = F.col("loaded_at") > F.col("observed_at") + F.expr(f"INTERVAL {int(late_days)} DAYS")
+    late = F.unix_micros("loaded_at") - F.unix_micros("observed_at") > F.lit(int(late_days) * 86_400_000_000)
     per_key = distinct.groupBy("series_id", "observed_at").agg(
         F.sum("c").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.when(v.isNull() | F.isnan(v), F.col("c")).otherwise(0)).alias("null_values"),
@@ -113,7 +113,7 @@ def late_arrivals(readings: DataFrame, late_days: int = 30) -> DataFrame:
     longest gap between observation and load.  A partial aggregate, so a
     hot series folds on the map side.
     """
-    late = F.col("loaded_at") > F.col("observed_at") + F.expr(f"INTERVAL {int(late_days)} DAYS")
+    late = F.unix_micros("loaded_at") - F.unix_micros("observed_at") > F.lit(int(late_days) * 86_400_000_000)
     delay = (F.unix_micros("loaded_at") - F.unix_micros("observed_at")) / F.lit(86400e6)
     return (readings
             .select("series_id", utc_month_end("loaded_at").alias("load_month"),

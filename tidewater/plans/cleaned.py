@@ -22,14 +22,14 @@ jobs over the same source.
 
 from __future__ import annotations
 
-import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidewater.operators import cleaning as C
-from tidewater.session import work_path
+from tidewater.session import fresh_path
+from tidewater.sources.freshness import source_version
 from tidewater.sources.tables import PASSENGER_SCHEMA, read_passengers, table_path
 
 LABEL_COLUMNS = ["sex", "embarked", "class", "who", "embark_town", "alive"]
@@ -95,11 +95,6 @@ def clean(raw: DataFrame) -> DataFrame:
     return finish(staged, C.exact_median(staged, "age"))
 
 
-def _location(spark: SparkSession, source: str) -> str:
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return work_path(spark, "tables", f"cleaned_manifest_{digest}")
-
-
 def write_cleaned(spark: SparkSession, raw: DataFrame, location: str) -> None:
     """Run the cleaning and write the table and its stage counts (overwriting).
 
@@ -123,12 +118,16 @@ def write_cleaned(spark: SparkSession, raw: DataFrame, location: str) -> None:
 
 
 def cleaned_location(spark: SparkSession, data_dir: str) -> str:
-    """Path of the written cleaned manifest for a source folder, building it once."""
+    """Path of the written cleaned manifest, built once for each content of the source table.
+
+    Every build goes to a folder of its own, so readers of an earlier one and
+    other applications are never disturbed.
+    """
     source = table_path(data_dir, "passengers")
-    key = (spark.sparkContext.applicationId, source)
+    key = (spark.sparkContext.applicationId, source_version(spark, source))
     with _lock:
         if key not in _written:
-            location = _location(spark, source)
+            location = fresh_path(spark, "cleaned_manifest")
             write_cleaned(spark, read_passengers(spark, data_dir), location)
             _written[key] = location
         return _written[key]

@@ -18,6 +18,7 @@ from tidewater.operators import readings as R
 from tidewater.operators import timeseries as TS
 from tidewater.operators.quantiles import exact_quantiles_wide
 from tidewater.session import work_path
+from tidewater.sources.freshness import source_version
 from tidewater.sources.store import SnapshotTable
 from tidewater.sources.tables import read_readings, read_stations, table_path
 
@@ -33,12 +34,12 @@ def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw readings into the stored current table and return it.
 
-    The whole table is one batch, identified by its path; re-running it is a
-    no-op because the store records applied batch ids.
+    The whole table is one batch, named by the files it consists of: running
+    again is a no-op, and a changed table gets a stored table of its own.
     """
-    source = table_path(data_dir, "readings")
-    store = SnapshotTable(spark, work_path(spark, "tables", "readings_current", SnapshotTable.key(source)))
-    store.upsert(read_readings(spark, data_dir), batch_id=f"full:{source}", merge=R.merge_current)
+    version = source_version(spark, table_path(data_dir, "readings"))
+    store = SnapshotTable(spark, work_path(spark, "tables", "readings_current", version))
+    store.upsert(read_readings(spark, data_dir), batch_id=f"full:{version}", merge=R.merge_current)
     return store.read()
 
 

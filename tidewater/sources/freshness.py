@@ -7,7 +7,9 @@ read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.formatting import minute_text
@@ -20,3 +22,24 @@ def source_freshness(scan: DataFrame) -> DataFrame:
     return (meta.groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("row_count"), F.max("modified_at").alias("modified_at"))
             .select("file_name", "row_count", "modified_at", minute_text("modified_at").alias("modified_text")))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files rather than a single file."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
+def source_version(spark: SparkSession, path: str) -> str:
+    """A name for the present content of a table: its files' paths, sizes and modification times.
+
+    Appending, replacing or removing a file changes the name.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(place, True)
+    seen = []
+    while files.hasNext():
+        file = files.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode("utf-8")).hexdigest()[:20]
