@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import fresh_path
+from tidewater.session import fresh_path, shared_dir
 
 #: A run of letters, digits and non-ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -20,6 +20,7 @@ TOKEN = r"[^\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    shared_dir(spark)  # checkpoints need it
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -122,7 +122,7 @@ def _exact_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.D
                 own = known[starts[one]:starts[one + 1]]
                 marked[own] = 1
                 chosen = others[likely]
-                shared = np.array([marked[known[starts[o]:starts[o + 1]]].sum() for o in chosen])
+                shared = np.add.reduceat(marked[known], starts[:-1])[chosen]
                 marked[own] = 0
                 hit[likely] = 100 * shared >= percent * (sizes[chosen] + sizes[one] - shared)
             return hit
