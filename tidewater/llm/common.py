@@ -79,14 +79,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two grouped steps: each node hands its larger neighbours, then
     its smaller ones, to the smallest node it knows.  The edge table never
     grows, paths shorten by about half each time, and each round is cut off by
-    a reliable checkpoint.  Returns ``node, component``.
+    a reliable checkpoint.  The smallest neighbours go through a written table,
+    so that the join deals both sides anew and Spark can split a node with very
+    many neighbours.  Returns ``node, component``.
     """
     def distinct_edges(pairs: DataFrame) -> DataFrame:
         return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
     def fold(pairs: DataFrame) -> DataFrame:
         lowest = pairs.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        return pairs.join(lowest, "a")
+        return pairs.join(written(lowest, "lowest"), "a")
 
     current = distinct_edges(edges).checkpoint()
     seen = None
