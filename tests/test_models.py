@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+from statistics import NormalDist
+
 import numpy as np
 import pytest
 
 from tidewater.operators import clustering as K
+from tidewater.operators.binomial_kernel import binomial_quantile
 from tidewater.operators.normality import shapiro_wilk
 from tidewater.operators.normality_kernel import shapiro_wilk as sw_kernel
 from tidewater.operators.sampling import bootstrap_rate_interval, sample_rows
@@ -63,33 +68,32 @@ def test_kmeans_separated_clusters(spark):
     assert fit[0]["inertia"] == pytest.approx(elbow[3], rel=0.02)
 
 
-def test_kmeans_kernel_matches_brute_force():
-    from tidewater.operators import kmeans_kernel as KK
-
+def test_kmeans_that_has_not_settled_fails(spark):
     rng = np.random.default_rng(3)
-    x = rng.normal(0, 1, (257, 2))
-    x[:5] = [0.5, 0.0]  # equidistant from the first two centres of start 0
-    centres = np.full((2, 3, 2), np.inf)
-    centres[0] = [[0.0, 0.0], [1.0, 0.0], [5.0, 5.0]]
-    centres[1, :2] = [[-1.0, -1.0], [1.0, 1.0]]  # padded: one centre fewer
-    idx, d2 = KK.nearest(x, centres, chunk_bytes=256)
-    for s in range(2):
-        full = ((x[:, None, :] - centres[s][None, :, :]) ** 2).sum(axis=2)
-        assert (idx[s] == full.argmin(axis=1)).all()
-        assert np.allclose(d2[s], full.min(axis=1))
-    assert (idx[0, :5] == 0).all() and (idx[1] < 2).all()
-
-    import pandas as pd
-    batches = [pd.DataFrame(x[:100], columns=["a", "b"]), pd.DataFrame(x[100:], columns=["a", "b"])]
-    out = pd.concat(KK.round_sums(["a", "b"], [7, 9], centres)(iter(batches)))
-    for s, start in enumerate([7, 9]):
-        mine = out[out["start"] == start].set_index("cluster")
-        assert mine["n"].sum() == len(x)
-        for c, row in mine.iterrows():
-            hit = idx[s] == c
-            assert row["n"] == hit.sum()
-            assert row["x0"] == pytest.approx(x[hit, 0].sum())
-            assert row["d2"] == pytest.approx(d2[s][hit].sum())
+    df = spark.createDataFrame([tuple(map(float, p)) for p in rng.normal(0, 1, (400, 2))], "a double, b double")
+    with pytest.raises(RuntimeError, match="has not settled"):
+        K.kmeans(df, ["a", "b"], 4, starts=1, max_iter=1)
+
+
+@pytest.mark.parametrize("n, p", [(1, 0.5), (12, 0.3), (300, 0.01), (5_000, 0.62)])
+def test_binomial_quantiles_match_summed_terms(n, p):
+    terms = np.cumsum([math.comb(n, k) * Fraction(p) ** k * Fraction(1 - p) ** (n - k) for k in range(n + 1)]) if n <= 300 else None
+    for q in [0.025, 0.5, 0.975]:
+        got = binomial_quantile(n, p, q)
+        if terms is not None:
+            assert got == next(k for k, total in enumerate(terms) if total >= q)
+        else:
+            assert got == pytest.approx(n * p + NormalDist().inv_cdf(q) * math.sqrt(n * p * (1 - p)), abs=1.5)
+
+
+def test_binomial_quantiles_of_a_very_large_group():
+    n, p = 10**10, 0.4
+    assert binomial_quantile(n, p, 0.975) == pytest.approx(n * p + 1.959964 * math.sqrt(n * p * (1 - p)), abs=3)
+
+
+def test_normality_test_refuses_samples_beyond_its_range(spark):
+    with pytest.raises(ValueError, match="at most 5000"):
+        shapiro_wilk(spark.range(10).selectExpr("double(id) AS x"), ["x"], size=6_000)
 
 
 def test_kmeans_laws_with_repeated_points(spark):

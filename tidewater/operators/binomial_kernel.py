@@ -1,42 +1,33 @@
 """Binomial quantiles for percentile bootstrap intervals of a rate.
 
-For n up to ``EXACT_LIMIT`` the distribution is evaluated exactly in log
-space; above it, the normal approximation with continuity correction is
-within a small fraction of one standard error.  numpy, pandas and the
-standard library only, so the module can be shipped to workers by value.
+The probabilities are summed over a window of twelve standard deviations
+around the mean, about sqrt(n) terms; what lies outside is far below double
+precision.  numpy, pandas and the standard library only, so the module can be
+shipped to workers by value.
 """
 
 from __future__ import annotations
 
 import math
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 
-EXACT_LIMIT = 2_000_000
-_STD = NormalDist()
-
 
 def binomial_quantile(n: int, p: float, q: float) -> int:
     """Smallest k with P(X <= k) >= q for X ~ Binomial(n, p)."""
-    if n <= 0:
-        return 0
-    if p <= 0.0:
+    if n <= 0 or p <= 0.0:
         return 0
     if p >= 1.0:
         return n
-    if n <= EXACT_LIMIT:
-        k = np.arange(n + 1, dtype=float)
-        logfact = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n + 1, dtype=float)))])
-        logpmf = (logfact[n] - logfact - logfact[::-1]
-                  + k * math.log(p) + (n - k) * math.log1p(-p))
-        pmf = np.exp(logpmf - logpmf.max())
-        cdf = np.cumsum(pmf) / pmf.sum()
-        return int(np.searchsorted(cdf, q - 1e-12))
-    mu = n * p
-    sd = math.sqrt(n * p * (1 - p))
-    return int(min(n, max(0, math.ceil(mu + sd * _STD.inv_cdf(q) - 0.5))))
+    reach = 12 * math.sqrt(n * p * (1 - p)) + 40
+    low, high = max(0, math.floor(n * p - reach)), min(n, math.ceil(n * p + reach))
+    k = np.arange(low, high, dtype=float)
+    growth = np.log((n - k) / (k + 1)) + math.log(p) - math.log1p(-p)
+    logpmf = np.concatenate([[0.0], np.cumsum(growth)])
+    pmf = np.exp(logpmf - logpmf.max())
+    cdf = np.cumsum(pmf) / pmf.sum()
+    return low + int(np.searchsorted(cdf, q - 1e-12))
 
 
 def interval_frame(pdf: pd.DataFrame, lo_q: float, hi_q: float) -> pd.DataFrame:

@@ -25,9 +25,12 @@ def shapiro_wilk(df: DataFrame, cols: Sequence[str], size: int = 500, seed: int
     """``(column_name, n, w, p_value, normal)`` on a seeded sample of ``size`` rows.
 
     ``normal`` is false when p < alpha; statistics are null for fewer than
-    three values or a constant sample.
+    three values or a constant sample.  The test's p-values hold for samples of
+    up to 5,000 rows; a larger ``size`` is an error.
     """
+    if size > 5_000:
+        raise ValueError(f"the Shapiro-Wilk test takes at most 5000 rows, not {size}")
     ship_by_value(df.sparkSession, normality_kernel)
-    sample = sample_rows(df.select(*cols), size=size, seed=seed)
+    sample = sample_rows(df, size=size, seed=seed).select(*cols)
     long = to_long(sample, cols).where(F.col("value").isNotNull() & ~F.isnan("value"))
     return long.groupBy("column_name").applyInPandas(normality_kernel.test_group(alpha), RESULT_SCHEMA)

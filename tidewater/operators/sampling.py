@@ -1,12 +1,10 @@
 """Seeded sampling and bootstrap intervals.
 
-``sample_rows`` draws exactly ``min(size, n)`` row occurrences without
-replacement, the same rows for the same seed and input however the data is
-partitioned.  Equal rows are folded with their multiplicity first (partial
-aggregation makes a hot group of copies cheap); copy ``j`` of a row gets the
-key ``xxhash64(seed, row, j)`` and the ``size`` smallest keys win.  Only the
-first ``size`` copies of any row can ever win, so at most ``size`` copies are
-expanded per distinct row, and the final top-k keeps ``size`` rows per task.
+``sample_rows`` takes the ``min(size, n)`` rows with the smallest seeded hash of
+their content: the same rows for the same seed and input however the data is
+partitioned.  Each task keeps only its ``size`` smallest, so the table is never
+shuffled.  Copies of a row share a hash and are drawn together; sample rows
+that still hold their keys, and select columns afterwards.
 
 ``bootstrap_rate_interval`` gives the percentile bootstrap interval of a
 rate.  Resampling n outcomes of a 0/1 variable with replacement makes the
@@ -28,13 +26,8 @@ from tidewater.operators.workers import ship_by_value
 
 def sample_rows(df: DataFrame, size: int = 500, seed: int = 42) -> DataFrame:
     """Exactly ``min(size, n)`` rows, chosen by a seeded hash of their content."""
-    cols = df.columns
-    folded = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    copies = folded.select(*cols, F.explode(F.sequence(F.lit(1), F.least(F.col("_m"), F.lit(size))))
-                           .alias("_copy"))
-    keyed = copies.withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy")))
-    order = [F.col("_key")] + [F.col(c).asc_nulls_first() for c in cols] + [F.col("_copy")]
-    return keyed.orderBy(*order).limit(size).select(*cols)
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    return df.orderBy(key, *df.columns).limit(size)
 
 
 def bootstrap_rate_interval(df: DataFrame, y: str, keys: Sequence[str], level: float = 0.95) -> DataFrame:

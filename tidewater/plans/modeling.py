@@ -22,7 +22,7 @@ NUMERIC = ["age", "fare", "family_size", "fare_per_person"]
 
 def sample_rows_job(spark: SparkSession, data_dir: str, size: int = 500, seed: int = 42) -> DataFrame:
     cols = ["voyage_id", "survived", "pclass", "sex", "age", "fare", "embark_town", "family_size"]
-    return sample_rows(cleaned_manifest(spark, data_dir).select(*cols), size=size, seed=seed)
+    return sample_rows(cleaned_manifest(spark, data_dir), size=size, seed=seed).select(*cols)
 
 
 def normality_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
