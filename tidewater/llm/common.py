@@ -78,32 +78,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two grouped steps: each node hands its larger neighbours, then
     its smaller ones, to the smallest node it knows.  The edge table never
-    grows, paths shorten by about half each time, and each round is cut off by
-    a reliable checkpoint.  The smallest neighbours go through a written table,
-    so that the join deals both sides anew and Spark can split a node with very
-    many neighbours.  Returns ``node, component``.
+    grows and paths shorten by about half each time, until every node is either
+    a smallest one or linked to its smallest one alone.  Each step goes through
+    a written table: nothing is computed twice, and the joins deal both sides
+    anew, so that Spark can split a node with very many neighbours.  Returns
+    ``node, component``.
     """
     def distinct_edges(pairs: DataFrame) -> DataFrame:
-        return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        edges = pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        return written(edges, "edges")
 
     def fold(pairs: DataFrame) -> DataFrame:
         lowest = pairs.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
         return pairs.join(written(lowest, "lowest"), "a")
 
-    current = distinct_edges(edges).checkpoint()
-    seen = None
-    while True:
+    def settled(pairs: DataFrame) -> bool:
+        ends = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("smaller")),
+                                              F.struct(F.col("b").alias("node"), F.lit(0).alias("smaller")))).alias("end"))
+        counts = ends.groupBy("end.node").agg(F.sum("end.smaller").alias("smaller"), F.count(F.lit(1)).alias("links"))
+        return counts.where("smaller > 0 and links > 1").isEmpty()
+
+    current = distinct_edges(edges)
+    while not settled(current):
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = fold(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = distinct_edges(large)
+        large = distinct_edges(fold(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
         down = fold(large)
-        small = (down.select("a", F.col("low").alias("b"))
-                 .union(down.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))))
-        current = distinct_edges(small).checkpoint()
-        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+        current = distinct_edges(down.select("a", F.col("low").alias("b"))
+                                 .union(down.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))))
     return (current.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(current.select(F.col("b"), F.col("b")).distinct()))
 

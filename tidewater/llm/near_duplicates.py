@@ -83,14 +83,15 @@ def most_differing_bits(similarity: float, deviations: float = 4.5) -> int:
 
 
 def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect whatever ``near`` connects: one fewer than the members of each cluster."""
+    """Links from the first member of each cluster that ``near`` connects to its other members."""
     links, waiting = [], np.arange(n)
     while len(waiting):
-        reached, waiting = [int(waiting[0])], waiting[1:]
+        first, waiting = int(waiting[0]), waiting[1:]
+        reached = [first]
         while reached and len(waiting):
             one = reached.pop()
             hit = near(one, waiting)
-            links += [(one, int(other)) for other in waiting[hit]]
+            links += [(first, int(other)) for other in waiting[hit]]
             reached += waiting[hit].tolist()
             waiting = waiting[~hit]
     return links
@@ -98,6 +99,7 @@ def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> lis
 
 def _sketch_links(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
     for group in whole_groups(batches, "block"):
+        group = group.sort_values("set_id")
         ids = group["set_id"].to_numpy()
         sketches = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(ids), -1)
         near = lambda one, others: np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= most
@@ -107,7 +109,7 @@ def _sketch_links(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.Dat
 
 def _exact_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     for group in whole_groups(batches, "block"):
-        group = group.drop_duplicates("set_id")
+        group = group.drop_duplicates("set_id").sort_values("set_id")
         ids, sets = group["set_id"].to_numpy(), [shingles(t) for t in group["text"]]
         sizes = np.array([len(s) for s in sets])
         places, known = np.unique(np.concatenate(sets), return_inverse=True)
