@@ -216,6 +216,26 @@ def composition_share(df: DataFrame, group: str, stratum: str) -> DataFrame:
             .select(group, stratum, "n", (F.col("n") / F.col("_total")).alias("share")))
 
 
+def gap_decomposition(df: DataFrame, y: str, group: str, stratum: str) -> DataFrame:
+    """Split each group's gap to the overall rate into a mix and a within part.
+
+    ``mix_part`` is the gap that the group would have if each stratum had its
+    overall rate; ``within_part`` is the rest.  Rows are counted once per
+    (group, stratum); everything else works on those few cells.
+    """
+    same_stratum = Window.partitionBy(stratum)
+    cells = df.groupBy(group, stratum).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(y).cast("double")).alias("_hits"))
+    expected = F.col("n") * F.sum("_hits").over(same_stratum) / F.sum("n").over(same_stratum)
+    groups = (cells.withColumn("_expected", expected).groupBy(group)
+              .agg(F.sum("n").alias("n"), F.sum("_hits").alias("_hits"), F.sum("_expected").alias("_expected")))
+    overall = cells.agg((F.sum("_hits") / F.sum("n")).alias("_overall"))
+    rate = F.col("_hits") / F.col("n")
+    return attach_row(groups, overall).select(
+        group, "n", rate.alias("rate"), (rate - F.col("_overall")).alias("gap"),
+        (F.col("_expected") / F.col("n") - F.col("_overall")).alias("mix_part"),
+        ((F.col("_hits") - F.col("_expected")) / F.col("n")).alias("within_part"))
+
+
 def largest_group(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The group with the most rows; ties to the smallest keys.  No row if empty."""
     keys = list(keys)

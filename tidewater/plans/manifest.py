@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.formatting import count_text, currency_text, fixed_text, percent_text
+from tidewater.functions.numeric import log1p_safe, nan_to_null
 from tidewater.functions.text import normalize_text
 from tidewater.operators import cleaning as C
 from tidewater.operators import distributions as D
 from tidewater.operators import metrics as M
 from tidewater.operators import profiling as P
 from tidewater.operators.common import attach_row, numeric_columns, string_columns
+from tidewater.operators.odds import outcome_odds
 from tidewater.operators.quantiles import exact_quantiles_long
 from tidewater.plans.cleaned import (
     LABEL_COLUMNS,
@@ -27,6 +29,7 @@ from tidewater.plans.cleaned import (
     deduplicate_and_normalize,
     stage_counts,
 )
+from tidewater.session import fresh_path
 from tidewater.sources.tables import read_passengers, read_voyages
 
 MEASURES = ["age", "fare", "family_size", "fare_per_person"]
@@ -448,3 +451,48 @@ def filter_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if name.endswith("_job")] + ["quality_audit", "category_levels",
                                                                  "independent_expected_count",
                                                                  "expect_row_count"]
+
+
+def log_measures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned manifest with ln(1 + x) of fare and fare per person, for methods that need less skew."""
+    return cleaned_manifest(spark, data_dir).withColumns(
+        {f"{c}_log": log1p_safe(nan_to_null(c)) for c in ["fare", "fare_per_person"]})
+
+
+def port_gap_explained_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each port's survival gap to the overall rate: the part due to its class mix, and the rest."""
+    return M.gap_decomposition(cleaned_manifest(spark, data_dir), OUTCOME, "embark_town", "pclass")
+
+
+def survival_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds of survival by class, sex, age and family size, each with the others held equal."""
+    return outcome_odds(cleaned_manifest(spark, data_dir), OUTCOME, {
+        "class_1": F.col("pclass") == 1, "class_2": F.col("pclass") == 2, "female": F.col("sex") == "female",
+        "age": F.col("age"), "family_size": F.col("family_size")})
+
+
+def contradictions(raw: DataFrame) -> DataFrame:
+    """The raw manifest with ``reasons``: which of its columns contradict each other, empty if none do."""
+    who, alive, label, port, town = (normalize_text(c) for c in ["who", "alive", "class", "embarked", "embark_town"])
+    label_of = F.when(F.col("pclass") == 1, "first").when(F.col("pclass") == 2, "second").when(F.col("pclass") == 3, "third")
+    agrees = {
+        "adult_male": F.col("adult_male").eqNullSafe(who.eqNullSafe("man")),
+        "alive": alive.eqNullSafe(F.when(F.col("survived") != 0, "yes").otherwise("no")),
+        "alone": F.col("alone").eqNullSafe(F.col("sibsp") + F.col("parch") == 0),
+        "class": F.coalesce(label == label_of, F.lit(False)),
+        "port": port.eqNullSafe(F.substring(town, 1, 1)),
+    }
+    return raw.withColumn("reasons", F.concat_ws(",", *[F.when(~ok, name) for name, ok in agrees.items()]))
+
+
+def manifest_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write accepted and contradicting raw rows as two tables; return the contradicting ones with their reasons."""
+    raw = read_passengers(spark, data_dir)
+    marked = contradictions(raw)
+    folder = fresh_path(spark, "manifest_quarantine")
+    marked.where("reasons = ''").drop("reasons").write.parquet(f"{folder}/accepted")
+    marked.where("reasons <> ''").write.parquet(f"{folder}/quarantined")
+    accepted, quarantined = (spark.read.parquet(f"{folder}/{part}") for part in ["accepted", "quarantined"])
+    if (split := accepted.count() + quarantined.count()) != (rows := raw.count()):
+        raise RuntimeError(f"the split manifest has {split} rows, the raw one {rows}")
+    return quarantined

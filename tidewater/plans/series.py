@@ -17,7 +17,7 @@ from tidewater.operators import forecasting as FC
 from tidewater.operators import readings as R
 from tidewater.operators import timeseries as TS
 from tidewater.operators.quantiles import exact_quantiles_wide
-from tidewater.session import work_path
+from tidewater.session import fresh_path, work_path
 from tidewater.sources.freshness import source_version
 from tidewater.sources.store import SnapshotTable
 from tidewater.sources.tables import read_readings, read_stations, table_path
@@ -114,8 +114,7 @@ def sarima_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.sarima_forecast(holdout_split_job(spark, data_dir), season=SEASON)
 
 
-def forecast_improvement_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = holdout_split_job(spark, data_dir)
+def _improvement(split: DataFrame) -> DataFrame:
     naive = TS.seasonal_naive(split, season=SEASON)
     model = FC.sarima_forecast(split, season=SEASON).where(F.col("status") == "ok")
     actual = split.where(F.col("split") == "test").select("series_id", "period", F.col("value").alias("actual"))
@@ -123,6 +122,10 @@ def forecast_improvement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.forecast_improvement(model_mae, TS.forecast_mae(naive))
 
 
+def forecast_improvement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _improvement(holdout_split_job(spark, data_dir))
+
+
 def forecast_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     split = holdout_split_job(spark, data_dir)
     naive = TS.seasonal_naive(split, season=SEASON).select("series_id", "period", F.col("forecast").alias("naive"))
@@ -132,3 +135,28 @@ def forecast_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return (base.join(naive, ["series_id", "period"], "full").join(model, ["series_id", "period"], "full")
             .select("series_id", "period", "split", "actual", "naive", "forecast", "lower", "upper"))
 
+
+
+def series_trend_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly rise, seasonal swing, peak and trough month of every series."""
+    return TS.trend_and_season(monthly_series_job(spark, data_dir))
+
+
+def series_outlook_job(spark: SparkSession, data_dir: str, months: int = 24) -> DataFrame:
+    """Forecast every series past its last month with the method that did better on its holdout.
+
+    The monthly series are written once: the comparison and the new fit to
+    all months both read them.  A series whose new fit fails, or that has no
+    comparison, repeats its last twelve months and has no bounds.
+    """
+    path = fresh_path(spark, "monthly_series")
+    monthly_series_job(spark, data_dir).write.parquet(path)
+    monthly = spark.read.parquet(path)
+    better = _improvement(TS.holdout_split(monthly, h=HOLDOUT)).where("model_mae < naive_mae").select("series_id")
+    ahead = TS.with_following_months(monthly, months)
+    model = (FC.sarima_forecast(ahead.join(better, "series_id", "left_semi"), season=SEASON).where("status = 'ok'")
+             .select("series_id", "step", F.col("forecast").alias("_model"), "lower", "upper"))
+    return (TS.seasonal_naive(ahead, season=SEASON).join(model, ["series_id", "step"], "left")
+            .select("series_id", "step", "period",
+                    F.when(F.col("_model").isNotNull(), "sarima").otherwise("seasonal_naive").alias("method"),
+                    F.coalesce("_model", "forecast").alias("forecast"), "lower", "upper"))
