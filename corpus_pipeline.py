@@ -33,8 +33,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    grouped = group_near_duplicates(docs)
+    """Keep one document of each group that shares four fifths of its word shingles."""
+    grouped = group_near_duplicates(docs, percent=80)
     return _matching(docs, grouped.where("kept"), "left_semi").dropDuplicates(["doc_id", "text"])
 
 

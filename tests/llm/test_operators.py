@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from tidewater.llm import repeated_text
 from tidewater.llm.decontamination import contamination
 from tidewater.llm.licences import scan_licences
 from tidewater.llm.mixing import apportion, mix_documents
-from tidewater.llm.near_duplicates import group_near_duplicates
+from tidewater.llm.near_duplicates import banding, group_near_duplicates
 from tidewater.llm.pii import find_personal_data, fixed_spans
 from tidewater.llm.repeated_text import cut_repeated_text
 from tidewater.llm.token_counts import TokenTotals
@@ -122,6 +123,19 @@ def test_near_duplicates_link_through_others(spark):
         assert got == {0: (0, True), 1: (0, False), 2: (0, False), 3: (3, True), 4: (4, True), 5: (0, False), 6: (6, True), 7: (6, False), 8: (8, True)}
 
 
+def test_corpus_keeps_one_of_a_pair_that_shares_four_fifths(spark):
+    base = [f"w{i}" for i in range(204)]
+    texts = [" ".join(base), " ".join(base[:168])]  # 164 of 200 shingles
+    assert group_near_duplicates(documents(spark, texts)).where("kept").count() == 2
+    assert drop_near_duplicates(spark, documents(spark, texts), "").count() == 1
+
+
+@pytest.mark.parametrize("percent", [100, 85, 80, 50, 10])
+def test_bands_miss_hardly_any_pair(percent):
+    bands, rows = banding(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 1e-5
+
+
 def test_toxicity_holds_on_documents_it_never_saw(spark):
     # Made-up texts; the marked ones carry an invented insult in several forms.
     draw = random.Random(13)

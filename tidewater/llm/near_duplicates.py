@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import by_group, connected_components, meeting_blocks, read_table, text_key, whole_groups
 
 SHINGLE = 5
-BANDS, ROWS = 20, 5
+ROWS = 5
 SAMPLES, SKETCH_BITS = 192, 512
 
 _numbers = np.random.default_rng(20240501)
@@ -69,6 +69,15 @@ def min_hashes(members: np.ndarray) -> np.ndarray:
     return lowest
 
 
+def banding(percent: int, missed: float = 1e-5) -> tuple[int, int]:
+    """Bands, and samples in each, that leave at most ``missed`` of the pairs sharing ``percent`` without a common band."""
+    for rows in range(ROWS, 0, -1):
+        bands = math.ceil(math.log(missed) / math.log1p(-min(percent / 100, 0.99) ** rows))
+        if bands * rows <= SAMPLES:
+            return bands, rows
+    raise ValueError(f"{SAMPLES} samples cannot find pairs that share only {percent} percent")
+
+
 def odd_sketch(samples: np.ndarray) -> bytes:
     """Parity bitmap of the samples: equal samples cancel in the XOR of two sketches."""
     bits = (_mixed(samples ^ _BIT) % np.uint64(SKETCH_BITS)).astype(np.int64)
@@ -133,7 +142,7 @@ def _exact_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.D
             yield pd.DataFrame({"a": [ids[a] for a, _ in links], "b": [ids[b] for _, b in links]})
 
 
-def describe(documents: DataFrame) -> DataFrame:
+def describe(documents: DataFrame, n_bands: int, n_rows: int) -> DataFrame:
     """Each document's set size, set id, bands and odd sketch; ``set_id`` is null for a text without words."""
     @F.pandas_udf("n_shingles long, set_id long, bands array<long>, sketch binary")
     def described(texts: pd.Series) -> pd.DataFrame:
@@ -144,7 +153,7 @@ def describe(documents: DataFrame) -> DataFrame:
                 rows.append((0, None, None, None))
                 continue
             samples = min_hashes(members)
-            bands = _mixed((samples[:BANDS * ROWS].reshape(BANDS, ROWS) * _PLACE[:ROWS]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
+            bands = _mixed((samples[:n_bands * n_rows].reshape(n_bands, n_rows) * _PLACE[:n_rows]).sum(axis=1) + np.arange(n_bands, dtype=np.uint64))
             rows.append((len(members), int(_mixed(members * _BASE).sum().astype(np.int64)), bands.astype(np.int64), odd_sketch(samples)))
         frame = pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands", "sketch"])
         return frame.astype({"set_id": "Int64"})
@@ -167,7 +176,7 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85, most: int = 1
     alone; repeated rows are copies of each other; null ids never name a
     component that has others; other columns are ignored.
     """
-    rows = describe(documents).checkpoint()
+    rows = describe(documents, *banding(percent)).checkpoint()
     sets = (rows.where("set_id is not null").groupBy("set_id")
             .agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("doc_id", "_key"), F.coalesce("doc_id", F.lit(0))).alias("_one"),
                  F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))).checkpoint()
