@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.common import read_table, text_key
 from tidewater.llm.decontamination import contamination
-from tidewater.llm.mixing import mix_documents
+from tidewater.llm.mixing import mix_documents, passages
 from tidewater.llm.near_duplicates import group_near_duplicates
 from tidewater.llm.pii import redacted, train_spans
 from tidewater.llm.toxicity import held_out, train_toxicity
@@ -51,8 +51,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: how many words to take from each document."""
-    return mix_documents(docs, weights=[3, 1, 2]).where("taken > 0")
+    """The training mix: texts, and how often to take each."""
+    return passages(mix_documents(docs, weights=[3, 1, 2]))
 
 
 STAGES = [

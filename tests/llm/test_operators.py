@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_near_duplicates, mix_sources
 from tidewater.llm import repeated_text
 from tidewater.llm.decontamination import contamination
 from tidewater.llm.licences import scan_licences
@@ -192,16 +192,27 @@ def test_seats_go_to_the_highest_quotients(spark):
 def test_mix_comes_near_its_targets(spark):
     texts = [prose(i, 5 + i % 60) for i in range(300)]
     frame = documents(spark, texts, [[None, "a", "b"][i % 3 if i % 2 else 1] for i in range(300)])
+    n_words = lambda text: len((text or "").split())
+    taken = lambda r: n_words(r["text"]) * r["repeats"] + n_words(r["beginning"])
     rows = mix_documents(frame, [3, 1, 2], shard_words=500).collect()
     total = sum(r["size"] for r in rows)
     by_source = {}
     for r in rows:
-        assert 0 <= r["taken"] <= 2 * r["size"]
-        by_source.setdefault(r["source"], [r["target"], 0])[1] += r["taken"]
+        assert 0 <= taken(r) <= 2 * r["size"]
+        by_source.setdefault(r["source"], [r["target"], 0])[1] += taken(r)
     assert abs(sum(t for t, _ in by_source.values()) - 1.5 * total) < 1e-6
     assert all(abs(t - got) <= 64 for t, got in by_source.values())
-    again = {(r["doc_id"], r["taken"]) for r in mix_documents(frame.repartition(3), [3, 1, 2], shard_words=500).collect()}
-    assert again == {(r["doc_id"], r["taken"]) for r in rows}
+    again = {(r["doc_id"], taken(r)) for r in mix_documents(frame.repartition(3), [3, 1, 2], shard_words=500).collect()}
+    assert again == {(r["doc_id"], taken(r)) for r in rows}
+
+
+def test_corpus_holds_the_mixed_texts(spark):
+    texts = ["\n " + prose(i, 30 + i).replace(" ", "  \n", 9) for i in range(40)]
+    rows = mix_sources(spark, documents(spark, texts, ["a", "b"] * 20), "").collect()
+    assert all(r["repeats"] >= 1 and r["text"].strip() and texts[r["doc_id"]].startswith(r["text"]) for r in rows)
+    assert any(r["text"] != texts[r["doc_id"]] for r in rows)
+    total = sum(len(t.split()) for t in texts)
+    assert abs(sum(len(r["text"].split()) * r["repeats"] for r in rows) - 1.5 * total) <= 32
 
 
 def test_token_totals_add_up_and_ignore_repeated_batches(spark, tmp_path):

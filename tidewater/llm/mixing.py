@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from tidewater.llm.common import TOKEN, read_table, text_key
+from tidewater.llm.common import TOKEN, read_table, text_key, written
+
+
+def word_count(text: Column) -> Column:
+    """Words between ASCII white space; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0)).cast("long")
+
+
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to the end of its ``n``-th word, white space as it stands."""
+    spaced = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{TOKEN}"), F.lit(0))
+    return F.array_join(F.slice(spaced, F.lit(1), n.cast("int")), "")
 
 
 def apportion(parties: DataFrame, house: str, party: list[str], votes: str, seats: str) -> DataFrame:
@@ -60,7 +71,7 @@ def source_targets(sources: DataFrame, share: float, most_repeats: float) -> Dat
 def mix_documents(documents: DataFrame, weights: list[float], share: float = 1.5, most_repeats: int = 2,
                   block_words: int = 32, shard_words: int = 50_000, most_shards: int = 4096,
                   seed: int = 17) -> DataFrame:
-    """How many words of each document a weighted mix of the sources takes.
+    """The text that a weighted mix of the sources takes from each document.
 
     Sources in order of their names (null last) get ``weights`` in turn.
     Their targets are turned into equal blocks of ``block_words`` words:
@@ -71,15 +82,19 @@ def mix_documents(documents: DataFrame, weights: list[float], share: float = 1.5
     ``shard_words``, then larger ones beyond ``most_shards``), so no task
     holds a whole source.
 
-    Returns ``doc_id, source, size, source_size, target, taken``, one row per
-    input row.  Null and empty texts have size 0 and take part with 0 words; a
-    null source is a source of its own; repeated rows count each; an empty
-    table gives an empty result.  Other columns are ignored.
+    Returns ``doc_id, source, size, source_size, target, text, repeats,
+    beginning``, one row per input row.  The mix takes ``text``, the whole
+    document, ``repeats`` times (null and 0 where it never does), and once more
+    its ``beginning`` where the last block of a shard ends inside it (else
+    null).  Null and empty texts have size 0 and give nothing; a null source is
+    a source of its own; repeated rows count each; an empty table gives an
+    empty result.  Other columns are ignored.
     """
-    sized = documents.select(
-        "doc_id", "source",
-        F.coalesce(F.regexp_count("text", F.lit(TOKEN)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", text_key(F.col("text"))).alias("_order")).checkpoint()
+    rows = written(documents.select(
+        "doc_id", "source", "text", word_count(F.col("text")).alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id", text_key(F.col("text"))).alias("_order"),
+        F.monotonically_increasing_id().alias("_row")), "sized")
+    sized = rows.drop("text")
     turn = F.row_number().over(W.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (turn % len(weights) + 1).cast("int"))
     sources = (sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -97,17 +112,31 @@ def mix_documents(documents: DataFrame, weights: list[float], share: float = 1.5
     quotas = (apportion(shards, "_source", ["_shard"], "_shard_size", "_source_blocks")
               .select(F.col("_source").alias("_s"), F.col("_shard").alias("_h"), "_shard_size",
                       (F.col("won") * block_words).alias("_quota")))
-    line = W.partitionBy("_source", "_shard").orderBy("_order", "doc_id", "size")
+    line = W.partitionBy("_source", "_shard").orderBy("_order", "doc_id", "size", "_row")
     whole = F.when(F.col("_shard_size") > 0, F.floor(F.col("_quota") / F.col("_shard_size"))).otherwise(0)
     rest = F.col("_quota") - whole * F.col("_shard_size")
     partial = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_before")))
     taken = F.least(F.col("size") * most_repeats, F.col("size") * whole + partial)
-    return (dealt.join(quotas, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_shard") == F.col("_h")))
+    repeats = F.when(F.col("size") > 0, F.floor(F.col("_taken") / F.col("size"))).otherwise(0).cast("int")
+    chosen = (dealt.join(quotas, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_shard") == F.col("_h")))
             .withColumn("_before", F.sum("size").over(line.rowsBetween(W.unboundedPreceding, 0)) - F.col("size"))
-            .select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken")))
+            .withColumn("_taken", taken.cast("long"))
+            .select("_row", "doc_id", "source", "size", "source_size", "target", repeats.alias("repeats"),
+                    (F.col("_taken") - repeats * F.col("size")).alias("_more")))
+    return (chosen.join(rows.select("_row", "text"), "_row")
+            .select("doc_id", "source", "size", "source_size", "target",
+                    F.when(F.col("repeats") > 0, F.col("text")).alias("text"), "repeats",
+                    F.when(F.col("_more") > 0, first_words(F.col("text"), F.col("_more"))).alias("beginning")))
+
+
+def passages(mixed: DataFrame) -> DataFrame:
+    """The texts of a mix, ``doc_id, source, text, repeats``: whole documents and beginnings, each with how often it is taken."""
+    taken = F.array(F.struct("text", "repeats"), F.struct(F.col("beginning").alias("text"), F.lit(1).alias("repeats")))
+    return mixed.select("doc_id", "source", F.inline(taken)).where("text is not null")
 
 
 def mixed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a 3 : 1 : 2 mix of the sources takes from each document."""
+    taken = word_count(F.col("text")) * F.col("repeats") + word_count(F.col("beginning"))
     return (mix_documents(read_table(spark, data_dir, "documents"), weights=[3, 1, 2])
-            .select("doc_id", "size", "source_size", "target", "taken", "source"))
+            .select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source"))
