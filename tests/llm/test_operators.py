@@ -181,6 +181,17 @@ def test_licence_places_and_labels(spark):
         (2, 1, 5, "mit", "mit"), (2, 0, 4, "apache-2,cc-by-nc", "apache-2,cc-by-nc"), (0, None, None, "", "gpl-3"), (0, None, None, "", "")]
 
 
+def test_licences_are_known_by_name_and_version_in_any_sentence(spark):
+    wanted = {
+        "Released under the GNU General Public License version 3": "gpl-3", "GNU General Public License v2 or later": "gpl-2",
+        "licensed under the Mozilla Public License 2.0": "mpl-2", "the Mozilla Public License, v. 2.0": "mpl-2",
+        "BSD 3-Clause License": "bsd-3", "a 2-clause BSD license": "bsd-2", "GNU Lesser General Public License, version 3": "lgpl-3",
+        "licensed under the GNU Lesser General Public License version 2.1": "", "the Mozilla Public License 1.1": ""}
+    got = {r["doc_id"]: r for r in scan_licences(documents(spark, list(wanted))).collect()}
+    assert [got[i]["labels"] for i in range(len(wanted))] == list(wanted.values())
+    assert all((r["score"] > 0) == bool(r["labels"]) for r in got.values())
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     votes = {"a": 53, "b": 24, "c": 23, "d": 0}
     parties = spark.createDataFrame([(0, p, v, 7) for p, v in votes.items()], "house int, party string, votes long, seats long")

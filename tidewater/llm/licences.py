@@ -26,20 +26,29 @@ BASE = (
     Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
 )
 
-#: Further statements, labelled when the key phrase stands and most other words align.
+#: Further statements, one for each usual wording of a licence's name and version.
 FURTHER = (
     Template("gpl-3", "this work is licensed under the gnu general public license version 3",
              "gnu general public license version 3"),
+    Template("gpl-3", "licensed under the gnu general public license v3", "gnu general public license v3"),
     Template("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    Template("gpl-2", "licensed under the gnu general public license v2", "gnu general public license v2"),
     Template("lgpl-3", "licensed under the gnu lesser general public license version 3",
-             "gnu lesser general public license"),
+             "gnu lesser general public license version 3"),
+    Template("lgpl-3", "licensed under the gnu lesser general public license v3", "gnu lesser general public license v3"),
     Template("agpl-3", "licensed under the gnu affero general public license version 3",
-             "gnu affero general public license"),
-    Template("mpl-2", "subject to the terms of the mozilla public license version 2 0", "mozilla public license"),
+             "gnu affero general public license version 3"),
+    Template("agpl-3", "licensed under the gnu affero general public license v3", "gnu affero general public license v3"),
+    Template("mpl-2", "subject to the terms of the mozilla public license version 2 0", "mozilla public license version 2"),
+    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2"),
+    Template("mpl-2", "licensed under the mozilla public license 2 0", "mozilla public license 2"),
     Template("bsd-3", "released under the bsd 3 clause license", "bsd 3 clause"),
+    Template("bsd-3", "released under the 3 clause bsd license", "3 clause bsd"),
     Template("bsd-2", "released under the bsd 2 clause license", "bsd 2 clause"),
+    Template("bsd-2", "released under the 2 clause bsd license", "2 clause bsd"),
     Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Template("cc0", "released under the cc0 public domain dedication", "cc0 public domain"),
+    Template("cc0", "released under cc0 1 0 universal", "cc0 1 0 universal"),
 )
 
 
@@ -50,16 +59,15 @@ def document_frequencies(texts: DataFrame, vocabulary: list[str]) -> dict[str, i
     return {r["word"]: r["count"] for r in counts.collect()}
 
 
-def scan_licences(documents: DataFrame, base: tuple[Template, ...] = BASE, further: tuple[Template, ...] = FURTHER,
-                  least_aligned: float = 0.7) -> DataFrame:
+def scan_licences(documents: DataFrame, base: tuple[Template, ...] = BASE, further: tuple[Template, ...] = FURTHER) -> DataFrame:
     """Places and labels of licence statements in each document.
 
     The rarest word of every key phrase over all documents is its way in: a
     document's words are looked up in that short list, each posting gives the
     relative position where the template would start, and the key phrase is
-    then checked word by word.  ``base`` templates need their key phrase only;
-    ``further`` ones also need ``least_aligned`` of the template's words in
-    place.  ``score`` is the largest aligned share over all places found.
+    then checked word by word.  Every key phrase that stands gives its label,
+    whatever the words around it; ``score`` is the largest share of a
+    template's words in place, over all places found.
 
     Returns ``doc_id, n_words, n_base, first_word, last_word, base_labels,
     labels, score``, one row per input row.  Null and empty texts have no
@@ -102,8 +110,7 @@ def scan_licences(documents: DataFrame, base: tuple[Template, ...] = BASE, furth
     some = F.size("_places") > 0
     hits = found.select("doc_id", F.size("_words").cast("long").alias("n_words"),
                         F.when(some, gather(pairs[:len(base)])).otherwise(none).alias("_base"),
-                        F.when(some, F.filter(gather(pairs[len(base):]), lambda h: h["share"] >= least_aligned))
-                        .otherwise(none).alias("_more")) if further else found.select(
+                        F.when(some, gather(pairs[len(base):])).otherwise(none).alias("_more")) if further else found.select(
         "doc_id", F.size("_words").cast("long").alias("n_words"),
         F.when(some, gather(pairs)).otherwise(none).alias("_base"), none.alias("_more"))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
