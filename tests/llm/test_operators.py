@@ -173,6 +173,14 @@ def test_url_rules_come_before_reputation(spark):
     assert got[100][3] == "allow" and filter_urls(pages.limit(0)).count() == 0
 
 
+def test_a_host_is_not_judged_by_its_name(spark):
+    own_link = '<a href="http://casino.antispam.org/casino">fine</a>'
+    urls = ["http://casino.antispam.org/", "http://pillsbury.ca/jackpot"] * 40 + ["http://bad.org/"] * 40
+    pages = spark.createDataFrame([(i, u, "<p>scum trash</p>" if "bad" in u else own_link) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = {(r["host"], r["verdict"]) for r in filter_urls(pages).collect()}
+    assert got == {("casino.antispam.org", "allow"), ("pillsbury.ca", "allow"), ("bad.org", "block")}
+
+
 def test_licence_places_and_labels(spark):
     texts = ["Released under the MIT License. Under the MIT license", "CC-BY NC, then Apache License, Version 2.0",
              "This work is licensed under the GNU General Public License, version 3.", "under the mit licenses"]

@@ -24,9 +24,6 @@ SHARED_SUFFIXES = ("co.uk", "com.au", "co.jp", "com.br", "github.io", "blogspot.
 BAD_WORDS = ("idiot", "stupid", "moron", "loser", "scum", "trash", "pathetic", "worthless", "disgusting", "clown",
              "viagra", "casino", "jackpot")
 
-#: Parts of a url that mark a junk page.
-BAD_URLS = ("casino", "pills", "spam", "jackpot", "viagra")
-
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (lower case) and path of a url; both empty without ``://``."""
@@ -45,15 +42,14 @@ def domain_levels(host: Column, shared_suffixes: tuple[str, ...]) -> tuple[Colum
     return F.when(shared, last(3)).otherwise(last(2)), F.when(shared, last(2)).otherwise(last(1))
 
 
-def page_outcomes(pages: DataFrame, bad_words: tuple[str, ...] = BAD_WORDS, bad_urls: tuple[str, ...] = BAD_URLS,
-                  least_bad: int = 2) -> DataFrame:
-    """Label pages: ``bad`` is 1 for one with ``least_bad`` abusive or junk words, or a junk trade in its url.
+def page_outcomes(pages: DataFrame, bad_words: tuple[str, ...] = BAD_WORDS, least_bad: int = 2) -> DataFrame:
+    """Label pages: ``bad`` is 1 for one whose text has ``least_bad`` abusive or junk words, null without content.
 
-    Pages without content get a label only from their url (else null).
+    Neither the url nor what stands in tags counts, links to the own host
+    among them: a host's name says nothing about its pages.
     """
-    uses = F.regexp_count("html", F.lit(r"(?i)\b(" + "|".join(bad_words) + r")\b"))
-    named = F.coalesce(F.col("url").rlike("(?i)" + "|".join(bad_urls)), F.lit(False))
-    return pages.withColumn("bad", ((uses >= least_bad) | named).cast("int"))
+    uses = F.regexp_count(F.regexp_replace("html", "<[^>]*>", " "), F.lit(r"(?i)\b(" + "|".join(bad_words) + r")\b"))
+    return pages.withColumn("bad", (uses >= least_bad).cast("int"))
 
 
 def prior_strength(units: DataFrame) -> float:
