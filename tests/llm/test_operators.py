@@ -16,7 +16,7 @@ from tidewater.llm.decontamination import contamination
 from tidewater.llm.licences import scan_licences
 from tidewater.llm.mixing import apportion, mix_documents
 from tidewater.llm.near_duplicates import banding, group_near_duplicates
-from tidewater.llm.pii import find_personal_data, fixed_spans
+from tidewater.llm.pii import find_personal_data, fixed_spans, redacted, train_spans
 from tidewater.llm.repeated_text import cut_repeated_text
 from tidewater.llm.token_counts import TokenTotals
 from tidewater.llm.toxicity import score_documents
@@ -244,6 +244,24 @@ def test_token_totals_add_up_and_ignore_repeated_batches(spark, tmp_path):
     assert [tuple(r) for r in totals.totals().collect()] == [("a", "en", "v1", 2, 32, 9)]
 
 
+@pytest.fixture(scope="module")
+def clean(spark):
+    """Redacts lines by a model that has seen ordinary prose only."""
+    model = train_spans(documents(spark, [prose(i, 30) for i in range(50)]))
+
+    def of(lines):
+        return [r[0] for r in documents(spark, lines).orderBy("doc_id").select(redacted(F.col("text"), model)).collect()]
+    return of
+
+
+def test_secrets_without_digits_and_foreign_addresses_are_redacted(clean):
+    # Made-up credentials and addresses.
+    assert clean(["password: hunter2", "Password = swordfish, ok", "write to anna@münchen.de today"]) == [
+        "password: [SECRET]", "Password = [SECRET], ok", "write to [SECRET] today"]
+    plain = ["the secret garden", "at 12:30:45 on 2024-05-01", "an @Override of version 2.0.1", "a covid-19-related key point"]
+    assert clean(plain) == plain
+
+
 def test_fixed_formats_match_plain_expressions():
     # Random strings over the characters of the formats, not real data.
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 from dataclasses import dataclass
+from ipaddress import AddressValueError, IPv6Address
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
@@ -23,11 +25,16 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_ENDING = ".!?*#%&$"
 _DIGIT = re.compile(r"[0-9]")
 _MARK = re.compile(r"[0-9@]")
 _EDGE = re.compile(r"""[\s"'<>,;()\[\]{}]""")
 _NUMBER = re.compile(r"(?<![0-9])[0-9]{2,}(?:[)(. /-]{1,2}[0-9]{2,})+")
 _CUE = re.compile(r"(?i)(password|passwd|secret|token|key|pin|tel|phone|mobile|call|card|iban|konto|account|mail)\W*$")
+_NAMED = re.compile(r"""(?i)(?:passw(?:or)?d|passwort|passphrase|pwd|secret|token|key|\bpin)(?=[\s"':=])["']?\s{0,3}[:=]{0,2}\s{0,3}["']?([^\s"'<>,;()\[\]{}]+)""")
+_ASSIGNED = re.compile(r"""(?i)(?:passw(?:or)?d|passwort|passphrase|pwd|secret|token|(?:api|access|private|secret)[ _-]?key|\bpin)["']?\s*[:=]+\s*["']?$""")
+_MAILBOX = re.compile(r"[^@\s]+@[^@\s.]+(?:\.[^@\s.]+)+")
+_PLAIN = re.compile(r"v?[0-9]{1,4}(?:[-/.:T][0-9]{1,2})+Z?|[a-z]+://.*")
 
 Span = tuple[str, int, int]
 
@@ -70,8 +77,11 @@ def fixed_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[Span]:
-    """Overlapping spans that may be personal: words with a digit or @, and groups of digits."""
+    """Overlapping spans that may be personal: words with a digit or @, what follows a name such as password, groups of digits."""
     spans: list[Span] = []
+    for found in _NAMED.finditer(text):
+        if value := found[1].rstrip(_ENDING):
+            spans.append(("secret", found.start(1), found.start(1) + len(value)))
     mark = _MARK.search(text)
     while mark:
         start = mark.start()
@@ -81,12 +91,25 @@ def candidates(text: str) -> list[Span]:
         end = edge.start() if edge else len(text)
         value = max(start, text.rfind("=", start, end) + 1, text.rfind(":", start, end) + 1)
         last = end
-        while last > value and text[last - 1] in ".!?*#%&$":
+        while last > value and text[last - 1] in _ENDING:
             last -= 1
         if last > value:
             spans.append(("secret", value, last))
         mark = _MARK.search(text, end)
-    return spans + [("number", *found.span()) for found in _NUMBER.finditer(text)]
+    return list(dict.fromkeys(spans)) + [("number", *found.span()) for found in _NUMBER.finditer(text)]
+
+
+def _shape(value: str) -> float:
+    """1 for a mailbox or IPv6 address, -1 for a date, time, version or link, 0 for all else."""
+    if _PLAIN.fullmatch(value):
+        return -1.0
+    if value.count(":") >= 2:
+        try:
+            IPv6Address(value)
+            return 1.0
+        except AddressValueError:
+            return 0.0
+    return float(bool("@" in value and _MAILBOX.fullmatch(value)))
 
 
 def _describe(text: str, span: Span) -> list[float]:
@@ -98,8 +121,9 @@ def _describe(text: str, span: Span) -> list[float]:
     letters = sum(c.isalpha() for c in value)
     switches = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:]))
     return [float(size), float(digits), digits / size, letters / size, sum(c.isupper() for c in value) / size,
-            float(switches), len(set(value)) / size, float("@" in value), float(kind == "number"),
-            float(bool(_CUE.search(text, max(0, start - 24), start)))]
+            float(switches), len(set(value)) / size, float("@" in value[1:-1]), float(kind == "number"),
+            2.0 if _ASSIGNED.search(text, max(0, start - 24), start) else float(bool(_CUE.search(text, max(0, start - 24), start))),
+            _shape(value)]
 
 
 def _overlaps(span: Span, others: list[Span]) -> bool:
@@ -107,10 +131,25 @@ def _overlaps(span: Span, others: list[Span]) -> bool:
 
 
 def _weak_label(text: str, span: Span, fixed: list[Span], seen: list[float]) -> float | None:
-    """1 for a fixed format or a named secret, 0 for a short number or version, None where only the trees can tell."""
-    if _overlaps(span, fixed) or (seen[9] and seen[0] >= 8 and seen[1] >= 3):
+    """1 for a known format or a named secret, 0 for dates, short numbers and plain words, None where only the trees can tell."""
+    if _overlaps(span, fixed) or seen[10] > 0 or (seen[9] == 2 and seen[0] >= 4) or (seen[9] and seen[0] >= 8 and seen[1] >= 3):
         return 1.0
-    return 0.0 if seen[1] <= 5 and not seen[7] and seen[0] <= 10 else None
+    return 0.0 if seen[10] < 0 or (seen[1] <= 5 and not seen[7] and (seen[0] <= 10 or seen[1] <= 2)) else None
+
+
+def _lessons(n: int = 300, seed: int = 5) -> list[str]:
+    """Invented lines with the formats that a table may lack, so that the trees know them all."""
+    draw = random.Random(seed)
+    word = lambda: "".join(draw.choice("bcdfglmnprst") + draw.choice("aeiou") for _ in range(draw.randint(2, 6)))
+    number = lambda most: str(draw.randint(1, most))
+    lines = []
+    for _ in range(n):
+        name, sign = draw.choice(["password", "Passwd", "secret", "token", "api_key"]), draw.choice([": ", "=", " = "])
+        lines += [f"{name}{sign}{word()}{draw.choice(['', number(99)])}", f"the {draw.choice(['key', 'secret', 'token'])} {word()} {word()}",
+                  f"{word()}@{word()}{draw.choice('üéñø')}.{draw.choice(['de', 'fr', 'es'])}", f"@{word()}{word()} {word()}-{number(99)}-{word()}",
+                  f"{number(23)}:{draw.randint(10, 59)}:{draw.randint(10, 59)} 20{draw.randint(10, 29)}-{draw.randint(10, 12)}-{draw.randint(10, 28)}",
+                  ":".join(f"{draw.randint(1, 65535):x}" for _ in range(8)), f"https://{word()}.org/{word()}/{number(99999)}"]
+    return lines
 
 
 @dataclass(frozen=True)
@@ -141,8 +180,8 @@ def train_spans(documents: DataFrame, sample_rows: int = 20_000, least_probabili
     """Learn which candidates are personal from those that a fixed format or a name beside them settles.
 
     About ``sample_rows`` candidates, drawn by a seeded hash of their text,
-    are enough for trees over ten features; a quarter of them calibrates the
-    margin.  None where the sample has candidates of one kind only.
+    are enough for trees over eleven features, with some invented lines for
+    formats that the table lacks; a quarter of them calibrates the margin.  None where the sample has candidates of one kind only.
     """
     @F.pandas_udf("array<array<double>>")
     def examples(texts: pd.Series) -> pd.Series:
@@ -158,8 +197,9 @@ def train_spans(documents: DataFrame, sample_rows: int = 20_000, least_probabili
     total = documents.count()
     share = min(1.0, 2 * sample_rows / max(1, total))
     drawn = documents.select("text").where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = drawn.union(documents.sparkSession.createDataFrame([(line,) for line in _lessons()], "text string"))
     rows = (drawn.select(F.xxhash64(F.lit(seed + 1), "text").alias("_text"), F.explode(examples("text")).alias("_row"))
-            .select(F.col("_row")[0].alias("label"), array_to_vector(F.slice("_row", 2, 10)).alias("features"),
+            .select(F.col("_row")[0].alias("label"), array_to_vector(F.slice("_row", 2, 11)).alias("features"),
                     F.pmod("_text", F.lit(4)).alias("part"))).checkpoint()
     fit, check = rows.where("part > 0"), rows.where("part = 0")
     if min(part.select("label").distinct().count() for part in (fit, check)) < 2:
@@ -181,10 +221,10 @@ def personal_spans(text: str, model: SpanModel | None) -> list[Span]:
         scored = []
         for span in candidates(text):
             seen = _describe(text, span)
-            if seen[1] + seen[7] >= 3 and not _overlaps(span, fixed) and (margin := model.margin(seen)) >= model.least_margin:
-                scored.append((-margin, span))
+            if not _overlaps(span, fixed) and (margin := model.margin(seen)) >= model.least_margin:
+                scored.append((-margin, -seen[9], span))
         taken: list[Span] = []
-        for _, span in sorted(scored):
+        for *_, span in sorted(scored):
             if not _overlaps(span, taken):
                 taken.append(span)
         spans += taken
