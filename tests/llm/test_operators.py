@@ -262,6 +262,12 @@ def test_secrets_without_digits_and_foreign_addresses_are_redacted(clean):
     assert clean(plain) == plain
 
 
+def test_padded_secrets_and_long_addresses_go_whole(clean):
+    # Made-up secrets and an address reserved for documentation.
+    assert clean(['token = "QUJDREVGMTIzNDU2Nzg5MA=="', "from 2001:db8:85a3::8a2e:370:7334 again", "x token=QUJDREVGMTIzNDU2Nzg5MA== y"]) == [
+        'token = "[SECRET]"', "from [SECRET] again", "x token=[SECRET] y"]
+
+
 def test_fixed_formats_match_plain_expressions():
     # Random strings over the characters of the formats, not real data.
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

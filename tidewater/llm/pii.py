@@ -33,6 +33,7 @@ _NUMBER = re.compile(r"(?<![0-9])[0-9]{2,}(?:[)(. /-]{1,2}[0-9]{2,})+")
 _CUE = re.compile(r"(?i)(password|passwd|secret|token|key|pin|tel|phone|mobile|call|card|iban|konto|account|mail)\W*$")
 _NAMED = re.compile(r"""(?i)(?:passw(?:or)?d|passwort|passphrase|pwd|secret|token|key|\bpin)(?=[\s"':=])["']?\s{0,3}[:=]{0,2}\s{0,3}["']?([^\s"'<>,;()\[\]{}]+)""")
 _ASSIGNED = re.compile(r"""(?i)(?:passw(?:or)?d|passwort|passphrase|pwd|secret|token|(?:api|access|private|secret)[ _-]?key|\bpin)["']?\s*[:=]+\s*["']?$""")
+_PREFIX = re.compile(r"[^\W\d][\w.-]*[:=]+")
 _MAILBOX = re.compile(r"[^@\s]+@[^@\s.]+(?:\.[^@\s.]+)+")
 _PLAIN = re.compile(r"v?[0-9]{1,4}(?:[-/.:T][0-9]{1,2})+Z?|[a-z]+://.*")
 
@@ -77,7 +78,7 @@ def fixed_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[Span]:
-    """Overlapping spans that may be personal: words with a digit or @, what follows a name such as password, groups of digits."""
+    """Overlapping spans that may be personal: words with a digit or @, whole and without a leading ``name=``, what follows a name such as password, groups of digits."""
     spans: list[Span] = []
     for found in _NAMED.finditer(text):
         if value := found[1].rstrip(_ENDING):
@@ -89,12 +90,11 @@ def candidates(text: str) -> list[Span]:
             start -= 1
         edge = _EDGE.search(text, mark.end())
         end = edge.start() if edge else len(text)
-        value = max(start, text.rfind("=", start, end) + 1, text.rfind(":", start, end) + 1)
         last = end
-        while last > value and text[last - 1] in _ENDING:
+        while last > start and text[last - 1] in _ENDING:
             last -= 1
-        if last > value:
-            spans.append(("secret", value, last))
+        name = None if _shape(text[start:last]) else _PREFIX.match(text, start, last)
+        spans += [("secret", value, last) for value in (start, name.end() if name else start) if value < last]
         mark = _MARK.search(text, end)
     return list(dict.fromkeys(spans)) + [("number", *found.span()) for found in _NUMBER.finditer(text)]
 
