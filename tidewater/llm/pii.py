@@ -32,6 +32,7 @@ _EDGE = re.compile(r"""[\s"'<>,;()\[\]{}]""")
 _NUMBER = re.compile(r"(?<![0-9])[0-9]{2,}(?:[)(. /-]{1,2}[0-9]{2,})+")
 _CUE = re.compile(r"(?i)(password|passwd|secret|token|key|pin|tel|phone|mobile|call|card|iban|konto|account|mail)\W*$")
 _NAMED = re.compile(r"""(?i)(?:passw(?:or)?d|passwort|passphrase|pwd|secret|token|key|\bpin)(?=[\s"':=])["']?\s{0,3}[:=]{0,2}\s{0,3}["']?([^\s"'<>,;()\[\]{}]+)""")
+_NAMES = ("passw", "passphrase", "pwd", "secret", "token", "key", "pin")
 _ASSIGNED = re.compile(r"""(?i)(?:passw(?:or)?d|passwort|passphrase|pwd|secret|token|(?:api|access|private|secret)[ _-]?key|\bpin)["']?\s*[:=]+\s*["']?$""")
 _PREFIX = re.compile(r"[^\W\d][\w.-]*[:=]+")
 _MAILBOX = re.compile(r"[^@\s]+@[^@\s.]+(?:\.[^@\s.]+)+")
@@ -80,9 +81,14 @@ def fixed_spans(text: str) -> list[Span]:
 def candidates(text: str) -> list[Span]:
     """Overlapping spans that may be personal: words with a digit or @, whole and without a leading ``name=``, what follows a name such as password, groups of digits."""
     spans: list[Span] = []
-    for found in _NAMED.finditer(text):
-        if value := found[1].rstrip(_ENDING):
-            spans.append(("secret", found.start(1), found.start(1) + len(value)))
+    lower = text.replace("İ", "i").lower()  # the one letter whose lower case is longer
+    for name in _NAMES:
+        at = lower.find(name)
+        while at >= 0:
+            found = _NAMED.match(text, at)
+            if found and (value := found[1].rstrip(_ENDING)):
+                spans.append(("secret", found.start(1), found.start(1) + len(value)))
+            at = lower.find(name, at + 1)
     mark = _MARK.search(text)
     while mark:
         start = mark.start()
