@@ -130,6 +130,12 @@ def test_corpus_keeps_one_of_a_pair_that_shares_four_fifths(spark):
     assert drop_near_duplicates(spark, documents(spark, texts), "").count() == 1
 
 
+def test_one_of_several_near_copies_without_an_id_is_kept(spark):
+    text = prose(20, 200)
+    frame = documents(spark, [text, text + " ba", text + " ke", prose(21, 50)]).withColumn("doc_id", F.lit(None).cast("long"))
+    assert group_near_duplicates(frame).where("kept").count() == 2
+
+
 @pytest.mark.parametrize("percent", [100, 85, 80, 50, 10])
 def test_bands_miss_hardly_any_pair(percent):
     bands, rows = banding(percent)

@@ -172,13 +172,14 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85, most: int = 1
 
     Returns ``doc_id, n_shingles, component_id, kept`` and ``_key``, the hash
     of the text, one row per input row.  ``component_id`` is the smallest id
-    reachable.  Null texts, and texts without words, have no shingles and stay
+    reachable; ``kept`` marks the text with that id, the one with the smallest
+    hash where several share it or none has an id.  Null texts, and texts without words, have no shingles and stay
     alone; repeated rows are copies of each other; null ids never name a
     component that has others; other columns are ignored.
     """
     rows = describe(documents, *banding(percent)).checkpoint()
     sets = (rows.where("set_id is not null").groupBy("set_id")
-            .agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("doc_id", "_key"), F.coalesce("doc_id", F.lit(0))).alias("_one"),
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("_nameless"), "doc_id", "_key")).alias("_one"),
                  F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))).checkpoint()
     banded = sets.select("set_id", F.explode("bands").alias("band"))
     meeting = meeting_blocks(banded, "band", "set_id", most).select("block", "set_id").join(sets.select("set_id", "sketch"), "set_id")
@@ -192,13 +193,14 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85, most: int = 1
              .join(blocks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text"))).select("block", "set_id", "text"))
     linked = connected_components(by_group(texts, "block").mapInPandas(lambda b: _exact_links(b, percent), "a long, b long"))
 
-    of_set = sets.select("set_id", "first_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    of_set = sets.select("set_id", "_one").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
-    lowest = of_set.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = of_set.join(lowest, "component").select("set_id", "component_id")
+    lowest = of_set.groupBy("component").agg(F.min("_one").alias("_first"))
+    named = of_set.join(lowest, "component").select("set_id", "_first")
+    first = F.col("doc_id").eqNullSafe(F.col("_first.doc_id")) & F.col("_key").eqNullSafe(F.col("_first._key"))
     return (rows.select("doc_id", "_key", "n_shingles", "set_id").join(named, "set_id", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "_key"))
+            .withColumn("component_id", F.coalesce("_first.doc_id", "doc_id"))
+            .select("doc_id", "n_shingles", "component_id", (F.col("_first").isNull() | first).alias("kept"), "_key"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
