@@ -25,6 +25,19 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
         *[F.col(c) for c in df.columns], *[F.col(f"_attached.{n}").alias(n) for n in names])
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where nulls are equal; ``how`` is inner, left or left_semi.
+
+    Grouping puts rows with a null key in a group of their own, so joining the
+    results of groupings must find that group again.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_right_{k}") if k in keys else F.col(k) for k in right.columns])
+    matched = F.lit(True)
+    for k in keys:
+        matched = matched & F.col(k).eqNullSafe(F.col(f"_right_{k}"))
+    return left.join(renamed, matched, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def columns_of_type(df: DataFrame, kinds: Sequence[type]) -> list[str]:
     """Names of the columns whose type is one of ``kinds``, in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, tuple(kinds))]

@@ -82,12 +82,12 @@ def shapiro_wilk(values: np.ndarray) -> tuple[float | None, float | None]:
     return w, 1.0 - _STD.cdf(z)
 
 
-def test_group(alpha: float):
+def test_group(alpha: float, by: list[str]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         w, p = shapiro_wilk(pdf["value"].to_numpy(dtype=float))
         n = int(np.isfinite(pdf["value"].to_numpy(dtype=float)).sum())
         return pd.DataFrame([{
-            "column_name": pdf["column_name"].iloc[0], "n": n, "w": w, "p_value": p,
+            **{name: pdf[name].iloc[0] for name in by}, "n": n, "w": w, "p_value": p,
             "normal": None if p is None else bool(p >= alpha)}])
 
     return run

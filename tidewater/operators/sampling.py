@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import binomial_kernel
@@ -30,6 +30,21 @@ def sample_rows(df: DataFrame, size: int = 500, seed: int = 42) -> DataFrame:
     return df.orderBy(key, *df.columns).limit(size)
 
 
+def sample_groups(df: DataFrame, keys: Sequence[str], order: str, size: int) -> DataFrame:
+    """The ``size`` rows with the smallest ``order`` in each group of ``keys``.
+
+    Tasks are dealt into up to 1,000 lots.  Each lot keeps its own smallest rows
+    of a group before the lots meet, so no group is ever gathered whole; the
+    result does not depend on how rows are dealt.
+    """
+    def smallest(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(order))
+        return rows.withColumn("_rank", rank).where(F.col("_rank") <= size).drop("_rank")
+
+    lots = df.withColumn("_lot", F.spark_partition_id() % 1000)
+    return smallest(smallest(lots, [*keys, "_lot"]), keys).drop("_lot")
+
+
 def bootstrap_rate_interval(df: DataFrame, y: str, keys: Sequence[str], level: float = 0.95) -> DataFrame:
     """Per group: n, rate and the percentile bootstrap interval of the rate."""
     keys = list(keys)

@@ -89,7 +89,7 @@ def finish(staged: DataFrame, median: DataFrame) -> DataFrame:
 
 
 def clean(raw: DataFrame) -> DataFrame:
-    """The whole cleaning as one lazy plan (nothing is written)."""
+    """The cleaned rows, not written as a table; the median age is searched at once."""
     _check_raw(raw)
     staged = deduplicate_and_normalize(raw)
     return finish(staged, C.exact_median(staged, "age"))

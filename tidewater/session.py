@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
@@ -53,6 +53,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """The table as Parquet below the shared folder: computed once, and safe when executors are lost."""
+    path = fresh_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a path can be used with ``os`` calls."""
     if path.startswith("file://"):
