@@ -114,6 +114,11 @@ def sarima_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.sarima_forecast(holdout_split_job(spark, data_dir), season=SEASON)
 
 
+def sarima_order_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal ARIMA order that suits each series best, beside the standard one."""
+    return FC.sarima_order_search(holdout_split_job(spark, data_dir), season=SEASON)
+
+
 def _improvement(split: DataFrame) -> DataFrame:
     naive = TS.seasonal_naive(split, season=SEASON)
     model = FC.sarima_forecast(split, season=SEASON).where(F.col("status") == "ok")
