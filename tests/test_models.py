@@ -7,13 +7,14 @@ from fractions import Fraction
 from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tidewater.operators import clustering as K
 from tidewater.operators.binomial_kernel import binomial_quantile
 from tidewater.operators.normality import shapiro_wilk
 from tidewater.operators.normality_kernel import shapiro_wilk as sw_kernel
-from tidewater.operators.sampling import bootstrap_rate_interval, sample_rows
+from tidewater.operators.sampling import bootstrap_mean_interval, bootstrap_rate_interval, sample_rows
 
 
 def test_shapiro_wilk_known_values():
@@ -120,3 +121,18 @@ def test_kmeans_fewer_distinct_points_than_k(spark):
     fit = K.kmeans(df, ["a", "b"], 3, starts=2).collect()
     assert sorted(r["size"] for r in fit) == [3, 5]
     assert fit[0]["inertia"] == pytest.approx(0.0)
+
+
+def test_mean_interval_agrees_with_plain_resampling(spark):
+    rng = np.random.default_rng(4)
+    values = {("skewed", 1): rng.lognormal(3, 1, 400), ("large", 2): 1e6 + rng.normal(0, 1, 30_000), (None, 3): np.array([0.1] * 7), ("two", 4): np.array([1.0, 5.0])}
+    rows = pd.concat([pd.DataFrame({"g": g, "k": k, "x": v}) for (g, k), v in values.items()] + [pd.DataFrame({"g": ["none"], "k": [5], "x": [np.nan]})])
+    found = {(r["g"], r["k"]): r for r in bootstrap_mean_interval(spark.createDataFrame(rows, "g string, k int, x double"), ["x"], ["g", "k"]).collect()}
+    assert set(found) == set(values)
+    for key, v in values.items():
+        r = found[key]
+        assert r["n"] == len(v) and r["mean"] == pytest.approx(v.mean(), rel=1e-12) and v.min() <= r["lower"] <= r["mean"] <= r["upper"] <= v.max()
+        if len(v) > 30:
+            plain = np.array([rng.choice(v, len(v)).mean() for _ in range(2000)])
+            assert 0.5 < (plain < r["lower"]).mean() * 100 < 6 and 94 < (plain < r["upper"]).mean() * 100 < 99.5
+    assert found[None, 3]["lower"] == found[None, 3]["upper"] == found[None, 3]["mean"]

@@ -71,3 +71,11 @@ def test_odds_of_a_two_by_two_table(spark):
 def test_odds_without_a_finite_answer_are_null(spark, rows):
     found = odds(spark.createDataFrame(rows, "y boolean, x double"))
     assert [(r.n, r.coefficient, r.odds_ratio, r.std_error) for r in found.values()] == [(len(rows), None, None, None)] * 2
+
+
+def test_terms_that_depend_on_each_other_have_no_estimates(spark):
+    # Made-up passengers of two classes only, so one class flag is the other's opposite.
+    rows = [(i % 3 == 0, float(i % 2), float(i % 7)) for i in range(200)]
+    terms = {"first": F.col("c"), "second": 1 - F.col("c"), "age": F.col("age")}
+    found = outcome_odds(spark.createDataFrame(rows, "y boolean, c double, age double"), "y", terms).collect()
+    assert [(r.n, r.coefficient, r.odds_ratio, r.std_error) for r in found] == [(200, None, None, None)] * 4

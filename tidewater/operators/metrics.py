@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.common import attach_row, require_columns
+from tidewater.operators.common import attach_row, join_groups, require_columns
 
 
 def _rate(y: str) -> Column:
@@ -275,3 +275,22 @@ def metric_table(df: DataFrame, y: str, count_name: str, rate_name: str,
         grain_col = F.when(F.col("_m") == metric, F.lit(col)).otherwise(grain_col)
     seg_long = seg_long.select("metric", grain_col.alias("grain"), "segment", "value")
     return overall_long.unionByName(seg_long)
+
+
+def observed_and_expected(df: DataFrame, y: str, unit: str, mix: Sequence[str]) -> DataFrame:
+    """Successes of each ``unit`` beside those that its mix of groups would lead one to expect.
+
+    A row's chance is the rate of ``y`` among all rows with the same ``mix``
+    columns.  Rows are folded into cells of unit and mix first; everything else
+    follows from the cells.  Returns ``unit, n, observed, expected, difference,
+    z``; ``z`` is the difference in standard deviations, null where chance leaves none.
+    """
+    cells = df.groupBy(unit, *mix).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(y).cast("boolean")).alias("observed"))
+    chances = cells.groupBy(*mix).agg((F.sum("observed") / F.sum("n")).alias("chance"))
+    chance = F.col("chance")
+    summed = join_groups(cells, chances, mix).groupBy(unit).agg(
+        F.sum("n").alias("n"), F.sum("observed").alias("observed"), F.sum(F.col("n") * chance).alias("expected"),
+        F.sqrt(F.sum(F.col("n") * chance * (1 - chance))).alias("_spread"))
+    difference = F.col("observed") - F.col("expected")
+    return summed.select(unit, "n", "observed", "expected", difference.alias("difference"),
+                         F.try_divide(difference, F.col("_spread")).alias("z"))

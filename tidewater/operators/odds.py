@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, UnsupportedOperationException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 #: Estimates that exist settle in about ten steps; those that grow without end add about one to the log odds per step.
 MOST_STEPS = 25
-NO_UNIQUE_ANSWER = ("SingularMatrixException", "UnsupportedOperationException")
 
 
 def _estimates(points: DataFrame, terms: list[str]) -> list[tuple[float, float]] | None:
@@ -23,7 +22,8 @@ def _estimates(points: DataFrame, terms: list[str]) -> list[tuple[float, float]]
         fitted = model.fit(vectors)
         errors = fitted.summary.coefficientStandardErrors
     except (Py4JJavaError, PySparkException) as error:
-        if any(name in str(error) for name in NO_UNIQUE_ANSWER):
+        # Terms that depend on each other leave no standard errors, or no solution at all.
+        if isinstance(error, UnsupportedOperationException) or "SingularMatrixException" in str(error):
             return None
         raise
     if fitted.summary.numIterations >= MOST_STEPS:

@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.common import join_groups
+from tidewater.operators.quantiles import exact_quantiles_wide
+
 KEY = ["series_id", "observed_at"]
 SENTINEL = -999.99
 
@@ -127,3 +130,21 @@ def late_arrivals(readings: DataFrame, late_days: int = 30) -> DataFrame:
 
 __all__ = ["clean_value", "current_readings", "late_arrivals", "merge_current", "monthly_means",
            "readings_quality", "utc_month_end"]
+
+
+def spikes(current: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Current readings far off what their series usually shows in that quarter.
+
+    ``usual`` is the median of the series in the same calendar quarter of the
+    same year (UTC), ``deviation`` the distance from it, and ``spread`` the median
+    size of the series' deviations.  A reading is a spike when its deviation is
+    more than ``factor`` spreads (and 1e-6) wide.  Reads ``current`` several times.
+    """
+    valued = current.where(F.col("value").isNotNull()).withColumn("_quarter", F.date_trunc("quarter", "observed_at"))
+    quarter = ["series_id", "_quarter"]
+    usual = exact_quantiles_wide(valued, quarter, {"usual": 0.5}).drop("n")
+    placed = join_groups(valued, usual, quarter).withColumn("deviation", F.col("value") - F.col("usual"))
+    spread = exact_quantiles_wide(placed.select("series_id", F.abs("deviation").alias("value")), ["series_id"], {"spread": 0.5}).drop("n")
+    return (join_groups(placed, spread, ["series_id"])
+            .where(F.abs("deviation") > factor * F.col("spread") + 1e-6)
+            .select(*KEY, "value", "flag", "usual", "deviation", "spread"))

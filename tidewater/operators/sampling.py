@@ -11,6 +11,9 @@ rate.  Resampling n outcomes of a 0/1 variable with replacement makes the
 success count Binomial(n, rate), so the bootstrap percentiles are binomial
 quantiles divided by n -- the limit of infinitely many resamples, computed
 from two numbers per group instead of multiplying the rows.
+
+``bootstrap_mean_interval`` does the same for the mean of any measure, where no
+closed form exists.  It resamples the sums of small random blocks of rows.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators import binomial_kernel
+from tidewater.operators import binomial_kernel, resampling_kernel
+from tidewater.operators.common import to_long
 from tidewater.operators.workers import ship_by_value
 
 
@@ -67,3 +71,27 @@ def bootstrap_rate_interval(df: DataFrame, y: str, keys: Sequence[str], level: f
 
     return counts.mapInPandas(per_partition, schema)
 
+
+
+def bootstrap_mean_interval(df: DataFrame, cols: Sequence[str], keys: Sequence[str], level: float = 0.95,
+                            resamples: int = 1000, seed: int = 42, blocks: int = 5000) -> DataFrame:
+    """Mean of each column in each group, with its percentile bootstrap interval.
+
+    Rows fall into ``blocks`` blocks at random, and each resample takes every
+    block a Poisson number of times.  In groups of fewer rows than blocks, most
+    rows are resampled one by one; in larger ones the blocks keep the work the
+    same, and the width of the interval is off by about 1 percent.  Null and NaN values
+    are left out, as are columns without any; a null key is a group of its own.
+    Returns ``keys..., column_name, n, mean, lower, upper``; the same seed gives
+    the same bounds as long as the rows are partitioned alike.
+    """
+    ship_by_value(df.sparkSession, resampling_kernel)
+    by = [*keys, "column_name"]
+    dealt = df.withColumn("_block", F.floor(F.rand(seed) * blocks).cast("int"))
+    value = F.col("value")
+    sums = (to_long(dealt, cols, [*keys, "_block"]).where(value.isNotNull() & ~F.isnan(value))
+            .groupBy(*by, F.col("_block").alias("block"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"), F.min(value).alias("low"), F.max(value).alias("high")))
+    schema = "".join(f"{k} {df.schema[k].dataType.simpleString()}, " for k in keys)
+    return sums.groupBy(*by).applyInPandas(resampling_kernel.interval_group(by, level, resamples, seed),
+                                           schema + "column_name string, n bigint, mean double, lower double, upper double")

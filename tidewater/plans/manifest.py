@@ -283,6 +283,14 @@ def voyage_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("voyage_id", "ship_name", "departed_on", "n", "rate", "mean_fare"))
 
 
+def voyages_vs_expected_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survivors of each voyage against what its classes and sexes would lead one to expect."""
+    found = M.observed_and_expected(cleaned_manifest(spark, data_dir), OUTCOME, "voyage_id", ["pclass", "sex"])
+    voyages = read_voyages(spark, data_dir).select("voyage_id", "ship_name", "departed_on")
+    return (found.join(voyages, "voyage_id", "left")
+            .select("voyage_id", "ship_name", "departed_on", "n", F.col("observed").alias("survivors"), "expected", "difference", "z"))
+
+
 def formatted_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaned_manifest(spark, data_dir)
     row = cleaned.agg(

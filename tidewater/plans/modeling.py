@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.numeric import log1p_safe
 from tidewater.operators import clustering as K
 from tidewater.operators.normality import shapiro_wilk
-from tidewater.operators.sampling import bootstrap_rate_interval, sample_rows
+from tidewater.operators.sampling import bootstrap_mean_interval, bootstrap_rate_interval, sample_rows
 from tidewater.plans.cleaned import cleaned_manifest
 
 FEATURES = ["age", "fare_log", "family_size"]
@@ -34,6 +34,11 @@ def group_rate_ci_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_rate_interval(cleaned_manifest(spark, data_dir), "survived", ["pclass", "sex"])
 
 
+def measure_mean_ci_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every measure per class and sex, with its bootstrap interval."""
+    return bootstrap_mean_interval(cleaned_manifest(spark, data_dir), NUMERIC, ["pclass", "sex"])
+
+
 def clustering_features(cleaned: DataFrame) -> DataFrame:
     feats = cleaned.select(F.col("age").cast("double").alias("age"),
                            log1p_safe("fare").alias("fare_log"),

@@ -17,7 +17,7 @@ from tidewater.operators import forecasting as FC
 from tidewater.operators import readings as R
 from tidewater.operators import timeseries as TS
 from tidewater.operators.quantiles import exact_quantiles_wide
-from tidewater.session import fresh_path, work_path
+from tidewater.session import fresh_path, work_path, written
 from tidewater.sources.freshness import source_version
 from tidewater.sources.store import SnapshotTable
 from tidewater.sources.tables import read_readings, read_stations, table_path
@@ -52,6 +52,11 @@ def readings_late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_arrivals(read_readings(spark, data_dir))
 
 
+def reading_spikes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings to look at before they distort monthly means and forecasts."""
+    return R.spikes(written(current_readings(spark, data_dir), "current_readings"))
+
+
 def monthly_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.monthly_series(current_readings(spark, data_dir))
 
