@@ -8,8 +8,9 @@ table grouped once.  Nothing loops over columns with a job per column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,28 +95,25 @@ def duplicate_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 def duplicate_sensitivity(df: DataFrame) -> DataFrame:
     """Repeat counts with all columns and with each column left out in turn.
 
-    The table is first folded into its distinct rows with their copy counts
-    (a partial aggregate, so hot rows fold before the shuffle); that gives
-    the all-columns count directly.  One grouping-sets aggregate over the
-    folded rows then counts every leave-one-out subset in a single pass,
-    spread over the folded table's partitions; ``grouping_id`` identifies
-    the left-out column.
+    Rows are compared by 128-bit fingerprints: the exclusive or of one hash per
+    column and place.  Taking a column's hash out again gives the fingerprint of
+    the row without it, so after whole repeats are folded only one fingerprint per
+    left-out column is shuffled, not a copy of the row.  Two different rows are
+    taken for equal with a probability of 2^-128.
     """
     names = df.columns
-    cols = [F.col(n) for n in names]
-    folded = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    whole = folded.agg((F.sum("_c") - F.count(F.lit(1))).alias("duplicates")).select(
-        F.lit(0).cast("bigint").alias("_gid"), "duplicates")
-    sets = [[F.col(m) for m in names if m != n] for n in names]
-    grouped = (folded.groupingSets(sets, *cols)
-               .agg(F.sum("_c").alias("_c"), F.grouping_id(*cols).alias("_gid")))
-    per_set = (grouped.groupBy("_gid").agg((F.sum("_c") - F.count(F.lit(1))).alias("duplicates"))
-               .select(F.col("_gid").cast("bigint").alias("_gid"), "duplicates"))
-    k = len(names)
-    labels = df.sparkSession.createDataFrame(
-        [(0, None)] + [(1 << (k - 1 - i), n) for i, n in enumerate(names)],
-        "_gid bigint, left_out string")
-    return (labels.join(whole.unionByName(per_set), "_gid", "left")
+    hashes = [F.xxhash64(F.lit(2 * i + half), F.col(n)).alias(f"{'ab'[half]}{i}") for half in (0, 1) for i, n in enumerate(names)]
+    hashed = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_c")).select("_c", *hashes)
+    nothing = F.lit(0).cast("long")
+    halves = {h: [F.col(f"{h}{i}") for i in range(len(names))] for h in "ab"}
+    listed = F.array(*[F.struct(a.alias("a"), b.alias("b")) for a, b in [(nothing, nothing), *zip(*halves.values())]])
+    prints = (hashed.select("_c", *[reduce(Column.bitwiseXOR, columns).alias(f"_{h}") for h, columns in halves.items()],
+                            F.posexplode(listed).alias("column", "_hash"))
+              .select("column", "_c", F.col("_a").bitwiseXOR(F.col("_hash.a")).alias("a"), F.col("_b").bitwiseXOR(F.col("_hash.b")).alias("b")))
+    counted = prints.groupBy("column", "a", "b").agg(F.sum("_c").alias("c"))
+    repeats = counted.groupBy("column").agg((F.sum("c") - F.count(F.lit(1))).alias("duplicates"))
+    labels = df.sparkSession.createDataFrame([(i, n) for i, n in enumerate([None, *names])], "column int, left_out string")
+    return (labels.join(repeats, "column", "left")
             .select("left_out", F.coalesce(F.col("duplicates"), F.lit(0)).cast("bigint").alias("duplicates")))
 
 
