@@ -22,14 +22,15 @@ jobs over the same source.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidewater.operators import cleaning as C
-from tidewater.session import fresh_path
 from tidewater.sources.freshness import source_version
+from tidewater.sources.published import Published
 from tidewater.sources.tables import PASSENGER_SCHEMA, read_passengers, table_path
 
 LABEL_COLUMNS = ["sex", "embarked", "class", "who", "embark_town", "alive"]
@@ -60,7 +61,7 @@ CLEANED_SCHEMA = T.StructType([
 STAGES = [(0, "raw"), (1, "deduplicated"), (2, "complete_port")]
 
 _lock = threading.Lock()
-_written: dict[tuple[str, str], str] = {}
+_written: dict[tuple[str, str], tuple[str, str]] = {}
 
 
 def deduplicate_and_normalize(raw: DataFrame) -> DataFrame:
@@ -117,20 +118,29 @@ def write_cleaned(spark: SparkSession, raw: DataFrame, location: str) -> None:
         f"{location}/stages")
 
 
+def source_key(data_dir: str) -> str:
+    """A short name for a data folder, so that each keeps its own published files."""
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def published_manifest(spark: SparkSession, data_dir: str) -> Published:
+    """The cleaned manifest of a source under a fixed name; other applications find the newest build here."""
+    return Published(spark, "cleaned_manifest", source_key(data_dir))
+
+
 def cleaned_location(spark: SparkSession, data_dir: str) -> str:
-    """Path of the written cleaned manifest, built once for each content of the source table.
+    """Path of the cleaned manifest's newest build, made once for each content of the source table.
 
-    Every build goes to a folder of its own, so readers of an earlier one and
-    other applications are never disturbed.
+    A new build replaces the last one for everybody who looks it up, but
+    readers that opened the last one are not disturbed.
     """
-    source = table_path(data_dir, "passengers")
-    key = (spark.sparkContext.applicationId, source_version(spark, source))
+    version = source_version(spark, table_path(data_dir, "passengers"))
+    key = (spark.sparkContext.applicationId, data_dir)
     with _lock:
-        if key not in _written:
-            location = fresh_path(spark, "cleaned_manifest")
-            write_cleaned(spark, read_passengers(spark, data_dir), location)
-            _written[key] = location
-        return _written[key]
+        if _written.get(key, ("", ""))[0] != version:
+            raw = read_passengers(spark, data_dir)
+            _written[key] = version, published_manifest(spark, data_dir).replace(lambda path: write_cleaned(spark, raw, path))
+        return _written[key][1]
 
 
 def cleaned_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
