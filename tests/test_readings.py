@@ -48,6 +48,30 @@ def test_upsert_skips_a_batch_it_has_seen(spark):
     assert {r["versions"] for r in store.read().where("series_id = 1").collect()} == {3}
 
 
+def test_a_small_batch_rewrites_only_its_own_buckets(spark):
+    path = tempfile.mkdtemp(prefix="tidewater-store-")
+    store = SnapshotTable(spark, path, buckets=16)
+    many = spark.range(200).selectExpr("id AS series_id", "timestamp'2020-01-05' AS observed_at", "1.0D AS value",
+                                       "string(null) AS flag", "timestamp'2020-01-06' AS loaded_at")
+    store.upsert(many, "first", merge_current)
+    before = set(store.read().inputFiles())
+    for number in range(4):
+        revised = many.where("series_id = 7").withColumn("value", F.lit(float(number))).withColumn("loaded_at", F.expr(f"timestamp'2021-01-0{number + 1}'"))
+        assert store.upsert(revised, f"revision {number}", merge_current)
+    after = set(store.read().inputFiles())
+    assert len({os.path.dirname(f) for f in before & after}) == 15 and len({os.path.dirname(f) for f in after - before}) == 1
+    assert store.read().count() == 200 and store.read().where("series_id = 7").first()["value"] == 3.0
+    assert len([d for d in os.listdir(path) if d.startswith("rows-")]) == 5
+    assert store.batches() == {"first", *(f"revision {n}" for n in range(4))}
+    assert SnapshotTable(spark, tempfile.mkdtemp()).read() is None
+
+
+def test_an_empty_batch_leaves_an_empty_table(spark):
+    store = SnapshotTable(spark, tempfile.mkdtemp(prefix="tidewater-store-"))
+    store.upsert(spark.createDataFrame([], READINGS_SCHEMA), "nothing", merge_current)
+    assert store.read().count() == 0 and "versions" in store.read().columns
+
+
 def test_stream_survives_a_restart(spark, data_root):
     source = os.path.join(data_root, "odd")
     readings = read_readings(spark, source)

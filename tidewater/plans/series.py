@@ -9,6 +9,8 @@ naive forecast and a seasonal ARIMA against it.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from tidewater.operators import forecasting as FC
 from tidewater.operators import readings as R
 from tidewater.operators import timeseries as TS
 from tidewater.operators.quantiles import exact_quantiles_wide
+from tidewater.plans.cleaned import source_key
 from tidewater.session import fresh_path, work_path, written
-from tidewater.sources.freshness import source_version
+from tidewater.sources.freshness import source_files
 from tidewater.sources.store import SnapshotTable
 from tidewater.sources.tables import read_readings, read_stations, table_path
 
@@ -31,15 +34,31 @@ def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.current_readings(read_readings(spark, data_dir))
 
 
+def current_table(spark: SparkSession, data_dir: str, present: set[str]) -> SnapshotTable:
+    """The stored current readings of a source whose files are ``present``.
+
+    A table that holds readings of a file that is no longer there, or has changed
+    since, cannot be mended; a new one is begun beside it.
+    """
+    for number in count():
+        store = SnapshotTable(spark, work_path(spark, "tables", "readings_current", source_key(data_dir), str(number)))
+        if store.batches() <= present:
+            return store
+
+
 def readings_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw readings into the stored current table and return it.
 
-    The whole table is one batch, named by the files it consists of: running
-    again is a no-op, and a changed table gets a stored table of its own.
+    Each file of the source is a batch: files merged before are not read again,
+    and new ones rewrite only the buckets of the series that they hold.
     """
-    version = source_version(spark, table_path(data_dir, "readings"))
-    store = SnapshotTable(spark, work_path(spark, "tables", "readings_current", version))
-    store.upsert(read_readings(spark, data_dir), batch_id=f"full:{version}", merge=R.merge_current)
+    files = source_files(spark, table_path(data_dir, "readings"))
+    store = current_table(spark, data_dir, set(files.values()))
+    merged = store.batches()
+    new = {path: batch for path, batch in files.items() if batch not in merged}
+    if new:
+        arrived = read_readings(spark, data_dir).schema
+        store.upsert(spark.read.schema(arrived).parquet(*new), list(new.values()), merge=R.merge_current)
     return store.read()
 
 

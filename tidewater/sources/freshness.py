@@ -30,16 +30,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
-def source_version(spark: SparkSession, path: str) -> str:
-    """A name for the present content of a table: its files' paths, sizes and modification times.
-
-    Appending, replacing or removing a file changes the name.
-    """
+def source_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files of a table, each with a name for its present content: its path, size and modification time."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = place.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(place, True)
-    seen = []
+    seen = {}
     while files.hasNext():
         file = files.next()
         if not file.getPath().getName().startswith(("_", ".")):
-            seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(seen)).encode("utf-8")).hexdigest()[:20]
+            seen[str(file.getPath())] = f"{file.getPath()} {file.getLen()} {file.getModificationTime()}"
+    return seen
+
+
+def source_version(spark: SparkSession, path: str) -> str:
+    """A name for the present content of a table.
+
+    Appending, replacing or removing a file changes the name.
+    """
+    return hashlib.sha1("\n".join(sorted(source_files(spark, path).values())).encode("utf-8")).hexdigest()[:20]

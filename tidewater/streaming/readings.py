@@ -60,7 +60,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: str, current_pa
         return
     monthly = SnapshotTable(spark, monthly_path)
     touched = batch.select("series_id", R.utc_month_end("observed_at").alias("month_end"))
-    monthly.upsert(touched, batch_id, _replace_months(current.read()))
+    monthly.upsert(touched, batch_id, _replace_months(current.read_beside(batch)))
 
 
 def run_current_stream(spark: SparkSession, source_dir: str, current_path: str, checkpoint: str,
@@ -72,7 +72,9 @@ def run_current_stream(spark: SparkSession, source_dir: str, current_path: str,
     def each(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            apply_batch(spark, batch, f"stream:{epoch}", current_path, monthly_path)
+            # The stream's id lies in its checkpoint: it survives restarts, and a new checkpoint starts anew.
+            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            apply_batch(spark, batch, f"stream:{stream_id}:{epoch}", current_path, monthly_path)
         finally:
             batch.unpersist()
 
