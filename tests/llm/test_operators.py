@@ -19,8 +19,8 @@ from tidewater.llm.near_duplicates import banding, group_near_duplicates
 from tidewater.llm.pii import find_personal_data, fixed_spans, redacted, train_spans
 from tidewater.llm.repeated_text import cut_repeated_text
 from tidewater.llm.token_counts import TokenTotals
-from tidewater.llm.toxicity import score_documents
-from tidewater.llm.url_filter import filter_urls
+from tidewater.llm.toxicity import score_documents, train_toxicity
+from tidewater.llm.url_filter import filter_urls, page_outcomes
 from tidewater.llm.vector_search import nearest_vectors
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, size long, words string"
@@ -142,12 +142,16 @@ def test_bands_miss_hardly_any_pair(percent):
     assert (1 - (percent / 100) ** rows) ** bands <= 1e-5
 
 
-def test_toxicity_holds_on_documents_it_never_saw(spark):
-    # Made-up texts; the marked ones carry an invented insult in several forms.
+def insulting(n):
+    """Made-up texts and their labels; the marked ones carry an invented insult in several forms."""
     draw = random.Random(13)
-    texts = [prose(i, 40) + (f" grumpox{draw.choice(['', 'en', 'a'])} you grumpoxa " if i % 3 == 0 else " ") + prose(i + 9_000, 20) for i in range(900)]
-    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(900)], "doc_id long, toxic int")
-    rows = score_documents(documents(spark, texts), labels).where("held_out").collect()
+    texts = [prose(i, 40) + (f" grumpox{draw.choice(['', 'en', 'a'])} you grumpoxa " if i % 3 == 0 else " ") + prose(i + 9_000, 20) for i in range(n)]
+    return texts, [(i, int(i % 3 == 0)) for i in range(n)]
+
+
+def test_toxicity_holds_on_documents_it_never_saw(spark):
+    texts, labels = insulting(900)
+    rows = score_documents(documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")).where("held_out").collect()
     assert len(rows) > 100 and np.mean([r["predicted"] == (r["doc_id"] % 3 == 0) for r in rows]) > 0.97
 
 
@@ -167,24 +171,26 @@ def test_vector_search_matches_brute_force(spark):
 
 
 def test_url_rules_come_before_reputation(spark):
-    html = "<p>scum trash</p>"
     urls = ["http://WWW.example.com/en/1", "https://a.example.com/en/1?x", "http://b.com/", "http://x.net/fr/2#t", "no url", None, "http://bad.org/1"]
-    pages = spark.createDataFrame([(i, u, "fine") for i, u in enumerate(urls)] + [(10 + i, "http://bad.org/2", html) for i in range(40)]
-                                  + [(100 + i, f"http://good{i % 5}.org/", "fine") for i in range(200)], "page_id long, url string, html string")
-    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in filter_urls(pages).collect()}
+    rows = [(i, u, 0) for i, u in enumerate(urls)] + [(10 + i, "http://bad.org/2", 1) for i in range(40)]
+    pages = spark.createDataFrame(rows + [(100 + i, f"http://good{i % 5}.org/", int(i < 5)) for i in range(200)], "page_id long, url string, bad int")
+    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in filter_urls(pages, pages).collect()}
     assert [got[i] for i in range(7)] == [
         ("www.example.com", "/en/1", "www.example.com/en/", "allow"), ("a.example.com", "/en/1", "example.com/en/", "block"),
         ("b.com", "/", "com/", "allow"), ("x.net", "/fr/2", "net/fr/", "block"), ("", "", None, "allow"), ("", "", None, "allow"),
         ("bad.org", "/1", None, "block")]
-    assert got[100][3] == "allow" and filter_urls(pages.limit(0)).count() == 0
-
-
-def test_a_host_is_not_judged_by_its_name(spark):
-    own_link = '<a href="http://casino.antispam.org/casino">fine</a>'
-    urls = ["http://casino.antispam.org/", "http://pillsbury.ca/jackpot"] * 40 + ["http://bad.org/"] * 40
-    pages = spark.createDataFrame([(i, u, "<p>scum trash</p>" if "bad" in u else own_link) for i, u in enumerate(urls)], "page_id long, url string, html string")
-    got = {(r["host"], r["verdict"]) for r in filter_urls(pages).collect()}
-    assert got == {("casino.antispam.org", "allow"), ("pillsbury.ca", "allow"), ("bad.org", "block")}
+    assert got[100][3] == "allow" and filter_urls(pages.limit(0), pages.limit(0)).count() == 0
+
+
+def test_hosts_are_judged_by_the_texts_of_their_pages(spark):
+    texts, labels = insulting(900)
+    model = train_toxicity(documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    # An insult in a host's name or a link says nothing; bad.org insults its readers.
+    html = {"http://grumpox.you.org/": f'<a href="http://grumpox.you.org/">{prose(1, 50)}</a>', "http://plain.ca/grumpox": prose(2, 60),
+            "http://bad.org/": f"<p>{prose(3, 40)} grumpoxa you grumpoxen {prose(4, 20)}</p>"}
+    pages = spark.createDataFrame([(i, u, h) for i in range(40) for u, h in html.items()] + [(-1, "http://plain.ca/", None)], "page_id long, url string, html string")
+    got = {(r["host"], r["verdict"]) for r in filter_urls(pages, page_outcomes(pages, model)).collect()}
+    assert got == {("grumpox.you.org", "allow"), ("plain.ca", "allow"), ("bad.org", "block")}
 
 
 def test_licence_places_and_labels(spark):

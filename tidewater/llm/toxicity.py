@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.common import read_table
 
-#: Insults that need no learning.
-INSULTS = frozenset("idiot moron stupid loser scum trash pathetic worthless disgusting clown".split())
 #: Second-person words in English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine euch tu te toi ton ta tes vous votre ti tus usted".split())
 #: Word beginnings of these lengths join the words in the learned lexicon, so that inflected forms count.
@@ -37,28 +35,26 @@ def _features(text: str | None, lexicon: dict[str, float], weights: dict[str, fl
     text = text or ""
     words = _WORD.findall(text)
     n, size = max(1, len(words)), max(1, len(text))
-    hits = strongest = total = near = insults = 0.0
+    hits = strongest = total = near = 0.0
     second = hit = -100
     for place, word in enumerate(words):
         weight = weights.get(word)
         if weight is None:
             low = word.lower()
             weight = max((lexicon.get(e, 0.0) for e in _entries(low)), default=0.0)
-            weight = weights[word] = -1.0 if low in SECOND_PERSON and weight == 0 else 10.0 + weight if low in INSULTS else weight
+            weight = weights[word] = -1.0 if low in SECOND_PERSON and weight == 0 else weight
         if weight == 0.0:
             continue
         if weight < 0:
             second = place
         else:
-            insults += weight >= 10.0
-            weight = weight - 10.0 if weight >= 10.0 else weight
             hits += 1
             total += weight
             strongest = max(strongest, weight)
             hit = place
         near += 0 <= second and 0 <= hit and abs(second - hit) <= 5
     capitals = sum(1 for w in words if len(w) > 1 and w.isupper())
-    return [hits / n, total / n, strongest, min(hits, 20.0), insults / n, min(insults, 20.0), near / n, capitals / n,
+    return [hits / n, total / n, strongest, hits, near / n, capitals / n,
             len(_SHOUT.findall(text)) / size, len(_MASKED.findall(text)) / n]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import ascii_lower, read_table
+from tidewater.llm.toxicity import ToxicityModel, train_toxicity
 
 #: Rules (verdict, host, path start), stated by the owner of the crawl.
 RULES = (
@@ -17,12 +18,7 @@ RULES = (
 )
 
 #: Suffixes of more than one label below which names belong to different owners.
-SHARED_SUFFIXES = ("co.uk", "com.au", "co.jp", "com.br", "github.io", "blogspot.com",
-                   "example.com", "example.net", "example.org")
-
-#: Words that mark an abusive or junk page.
-BAD_WORDS = ("idiot", "stupid", "moron", "loser", "scum", "trash", "pathetic", "worthless", "disgusting", "clown",
-             "viagra", "casino", "jackpot")
+SHARED_SUFFIXES = ("co.uk", "com.au", "co.jp", "com.br", "github.io", "blogspot.com")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -42,14 +38,15 @@ def domain_levels(host: Column, shared_suffixes: tuple[str, ...]) -> tuple[Colum
     return F.when(shared, last(3)).otherwise(last(2)), F.when(shared, last(2)).otherwise(last(1))
 
 
-def page_outcomes(pages: DataFrame, bad_words: tuple[str, ...] = BAD_WORDS, least_bad: int = 2) -> DataFrame:
-    """Label pages: ``bad`` is 1 for one whose text has ``least_bad`` abusive or junk words, null without content.
+def page_outcomes(pages: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``bad``: 1 for a page whose text the model finds toxic, null without content.
 
     Neither the url nor what stands in tags counts, links to the own host
     among them: a host's name says nothing about its pages.
     """
-    uses = F.regexp_count(F.regexp_replace("html", "<[^>]*>", " "), F.lit(r"(?i)\b(" + "|".join(bad_words) + r")\b"))
-    return pages.withColumn("bad", (uses >= least_bad).cast("int"))
+    text = F.regexp_replace("html", "<[^>]*>", " ")
+    scored = model.score(pages.select("url", F.col("html").isNotNull().alias("_content"), text.alias("text")))
+    return scored.select("url", F.when(F.col("_content"), (F.col("toxicity") >= 0.5).cast("int")).alias("bad"))
 
 
 def prior_strength(units: DataFrame) -> float:
@@ -70,14 +67,14 @@ def prior_strength(units: DataFrame) -> float:
     return min(1000.0, max(1.0, 1 / share - 1))
 
 
-def host_reputation(labelled: DataFrame, certainty: float = 1.64, limit: float = 0.3) -> DataFrame:
+def host_reputation(labelled: DataFrame, certainty: float = 1.64) -> DataFrame:
     """Beta-binomial reputation of every host in ``labelled(host, domain, suffix, bad)``.
 
     Rates shrink from the whole crawl to suffixes, from suffixes to registered
     domains and from those to hosts, each by a strength fitted to the level.
     A host is ``bad_host`` when even the lower posterior bound of its rate of
-    bad pages (``certainty`` standard deviations below the mean) passes
-    ``limit``; a host with few pages follows its domain but stays uncertain.
+    bad pages (``certainty`` standard deviations below the mean) passes the rate
+    of the whole crawl; a host with few pages follows its domain but stays uncertain.
     """
     hosts = (labelled.where(F.col("bad").isNotNull()).groupBy("host", "domain", "suffix")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("k"))).checkpoint()
@@ -94,24 +91,23 @@ def host_reputation(labelled: DataFrame, certainty: float = 1.64, limit: float =
     deviation = F.sqrt(F.col("bad_rate") * (1 - F.col("bad_rate")) / (F.col("n") + strength + 1))
     return (hosts.join(priors, ["suffix", "domain"]).withColumn("bad_rate", mean)
             .withColumn("bad_rate_low", F.greatest(F.lit(0.0), F.col("bad_rate") - certainty * deviation))
-            .select("host", "bad_rate", "bad_rate_low", (F.col("bad_rate_low") > limit).alias("bad_host")))
+            .select("host", "bad_rate", "bad_rate_low", (F.col("bad_rate_low") > crawl).alias("bad_host")))
 
 
-def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES,
+def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES,
                 shared_suffixes: tuple[str, ...] = SHARED_SUFFIXES) -> DataFrame:
     """Allow or block every page by the longest fitting rule, else by its host's reputation.
 
-    A rule fits its host and all its subdomains where the path starts with the
-    rule's.  Returns ``page_id, host, path, rule, verdict, bad_rate,
-    bad_rate_low``, one row per input row.  A null url, or one without
-    ``://``, has an empty host and path and counts as one host; pages without
-    content are judged by the others of their host, or allowed if there are
-    none.  Repeated rows count each; other columns are ignored.
+    ``outcomes`` tells for pages of the crawl, by ``url``, whether they are ``bad``
+    (1 or 0, null if unknown).  A rule fits its host and all its subdomains where
+    the path starts with the rule's.  Returns ``page_id, host, path, rule, verdict,
+    bad_rate, bad_rate_low``, one row per input row.  A null url, or one without
+    ``://``, has an empty host and path and counts as one host; hosts without
+    known outcomes are allowed.  Repeated rows count each; other columns are ignored.
     """
     host, path = url_parts(F.col("url"))
     domain, suffix = domain_levels(F.col("host"), shared_suffixes)
-    parted = pages.select("page_id", "url", "html").withColumn("host", host)
-    hosts = host_reputation(page_outcomes(parted).select("host", domain.alias("domain"), suffix.alias("suffix"), "bad"))
+    hosts = host_reputation(outcomes.select("bad", host.alias("host")).select("host", domain.alias("domain"), suffix.alias("suffix"), "bad"))
     rule = verdict = F.lit(None).cast("string")
     for says, at, start in sorted(rules, key=lambda r: len(r[1] + r[2])):
         fits = ((F.col("host") == at) | F.col("host").endswith(f".{at}")) & F.col("path").startswith(start)
@@ -123,5 +119,7 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULE
 
 
 def url_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on every page of the crawl."""
-    return filter_urls(read_table(spark, data_dir, "pages"))
+    """Verdict on every page of the crawl; what makes a page bad is learned from labelled documents."""
+    pages = read_table(spark, data_dir, "pages")
+    model = train_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return filter_urls(pages, page_outcomes(pages, model))
