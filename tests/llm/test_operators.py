@@ -15,7 +15,7 @@ from tidewater.llm import repeated_text
 from tidewater.llm.decontamination import contamination
 from tidewater.llm.licences import scan_licences
 from tidewater.llm.mixing import apportion, mix_documents
-from tidewater.llm.near_duplicates import banding, group_near_duplicates
+from tidewater.llm.near_duplicates import banding, group_near_duplicates, links_within_groups
 from tidewater.llm.pii import find_personal_data, fixed_spans, redacted, train_spans
 from tidewater.llm.repeated_text import cut_repeated_text
 from tidewater.llm.token_counts import TokenTotals
@@ -123,6 +123,27 @@ def test_near_duplicates_link_through_others(spark):
         assert got == {0: (0, True), 1: (0, False), 2: (0, False), 3: (3, True), 4: (4, True), 5: (0, False), 6: (6, True), 7: (6, False), 8: (8, True)}
 
 
+def test_large_near_copy_group_is_not_compared_in_pairs(spark):
+    """Twice the members make about twice the rows to compare, and members that differ from the first still find each other."""
+    def rows_compared(n):
+        seen = []
+        # All but the last two are near each other; the last two are near nothing else.
+        frame = spark.range(n).select(F.lit(7).alias("key"), F.col("id").alias("set_id"), F.lit(1).alias("load"))
+
+        def compare(blocks):
+            near = lambda one: F.col(one) >= n - 2
+            seen.append(blocks.count())
+            return (blocks.alias("x").join(blocks.alias("y"), "block").select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+                    .where(F.col("a") < F.col("b")).where(near("a") == near("b"))
+                    .where((F.col("a") == 0) | near("a")))
+
+        links = {(r["a"], r["b"]) for r in links_within_groups(frame, "key", compare, most=20).collect()}
+        assert links == {(0, i) for i in range(1, n - 2)} | {(n - 2, n - 1)}
+        return sum(seen)
+
+    assert rows_compared(800) < 2.2 * rows_compared(400)
+
+
 def test_corpus_keeps_one_of_a_pair_that_shares_four_fifths(spark):
     base = [f"w{i}" for i in range(204)]
     texts = [" ".join(base), " ".join(base[:168])]  # 164 of 200 shingles

@@ -10,11 +10,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import by_group, connected_components, meeting_blocks, read_table, text_key, whole_groups
+from tidewater.llm.common import by_group, connected_components, read_table, text_key, whole_groups, written
 
 SHINGLE = 5
 ROWS = 5
 SAMPLES, SKETCH_BITS = 192, 512
+#: A text counts once for every so many shingles when texts are dealt into blocks.
+LONG = 2_000
 
 _numbers = np.random.default_rng(20240501)
 _draw = lambda n: _numbers.integers(0, 2**64, n, dtype=np.uint64) | np.uint64(1)
@@ -133,7 +135,8 @@ def _exact_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.D
                 own = known[starts[one]:starts[one + 1]]
                 marked[own] = 1
                 chosen = others[likely]
-                shared = np.add.reduceat(marked[known], starts[:-1])[chosen]
+                theirs = np.concatenate([known[starts[i]:starts[i + 1]] for i in chosen])
+                shared = np.add.reduceat(marked[theirs], np.cumsum(sizes[chosen]) - sizes[chosen])
                 marked[own] = 0
                 hit[likely] = 100 * shared >= percent * (sizes[chosen] + sizes[one] - shared)
             return hit
@@ -142,6 +145,37 @@ def _exact_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.D
             yield pd.DataFrame({"a": [ids[a] for a, _ in links], "b": [ids[b] for _, b in links]})
 
 
+def links_within_groups(members: DataFrame, key: str, compare: Callable[[DataFrame], DataFrame], most: int) -> DataFrame:
+    """Links that connect the members of each group as far as any comparison of two members would.
+
+    ``members`` has ``key, set_id, load``; ``compare`` takes rows with a
+    ``block`` and returns links ``a, b`` inside each block, a cluster's from its
+    smallest member.  A group with a load over ``most`` is dealt into parts, and
+    its smallest member joins each of them.  Members connected to it need no
+    further comparison with each other; only those that it misses visit the
+    other parts.  So the rows copied grow with the group and with the number
+    of missed members, not with the number of pairs.
+    """
+    sizes = written(members.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.ceil(F.sum("load") / most).cast("int").alias("_parts"),
+                                             F.min("set_id").alias("_first")).where("_n > 1").drop("_n"), "sizes")
+    dealt = members.join(sizes, key).withColumn("_part", F.pmod(F.xxhash64(F.lit("part"), "set_id"), F.col("_parts")).cast("int"))
+    everywhere = F.sequence(F.lit(0), F.col("_parts") - 1)
+    home = dealt.withColumn("_at", F.explode(F.when(F.col("set_id") == F.col("_first"), everywhere).otherwise(F.array("_part"))))
+    links = written(compare(home.withColumn("block", F.xxhash64(key, "_at")).drop("_parts", "_first", "_part", "_at")), "links")
+    if sizes.where("_parts > 1").isEmpty():
+        return links
+
+    split = dealt.where("_parts > 1")
+    reached = links.select(F.col("a").alias("_first"), F.col("b").alias("set_id"))
+    missed = written(split.where("set_id <> _first").join(reached, ["_first", "set_id"], "left_anti"), "missed")
+    chunks = missed.groupBy(key).agg(F.ceil(F.sum("load") / most).cast("int").alias("_chunks"))
+    hosts = split.join(chunks, key).withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))).withColumn("_at", F.col("_part"))
+    guests = (missed.join(chunks, key).withColumn("_chunk", F.pmod(F.xxhash64(F.lit("chunk"), "set_id"), F.col("_chunks")).cast("int"))
+              .withColumn("_at", F.explode(F.filter(everywhere, lambda part: part != F.col("_part")))))
+    visits = hosts.unionByName(guests).withColumn("block", F.xxhash64(key, "_at", "_chunk"))
+    return links.union(compare(visits.select("block", *members.columns)))
+
+
 def describe(documents: DataFrame, n_bands: int, n_rows: int) -> DataFrame:
     """Each document's set size, set id, bands and odd sketch; ``set_id`` is null for a text without words."""
     @F.pandas_udf("n_shingles long, set_id long, bands array<long>, sketch binary")
@@ -180,18 +214,24 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85, most: int = 1
     rows = describe(documents, *banding(percent)).checkpoint()
     sets = (rows.where("set_id is not null").groupBy("set_id")
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("_nameless"), "doc_id", "_key")).alias("_one"),
-                 F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))).checkpoint()
-    banded = sets.select("set_id", F.explode("bands").alias("band"))
-    meeting = meeting_blocks(banded, "band", "set_id", most).select("block", "set_id").join(sets.select("set_id", "sketch"), "set_id")
+                 F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))).checkpoint()
     bits = most_differing_bits(percent / 100)
-    likely = connected_components(by_group(meeting, "block").mapInPandas(lambda b: _sketch_links(b, bits), "a long, b long"))
-
-    members = (likely.join(sets.select(F.col("set_id").alias("node"), "_one"), "node")
-               .select("component", F.col("node").alias("set_id"), F.col("_one.doc_id").alias("_id"), F.col("_one._key").alias("_text")))
-    blocks = meeting_blocks(members, "component", "set_id", most).select("block", "set_id", "_id", "_text")
-    texts = (documents.select("doc_id", "text", text_key(F.col("text")).alias("_key"))
-             .join(blocks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text"))).select("block", "set_id", "text"))
-    linked = connected_components(by_group(texts, "block").mapInPandas(lambda b: _exact_links(b, percent), "a long, b long"))
+
+    def by_sketch(blocks: DataFrame) -> DataFrame:
+        sketches = blocks.select("block", "set_id").join(sets.select("set_id", "sketch"), "set_id")
+        return by_group(sketches, "block").mapInPandas(lambda b: _sketch_links(b, bits), "a long, b long")
+
+    def by_text(blocks: DataFrame) -> DataFrame:
+        named = blocks.join(sets.select("set_id", F.col("_one.doc_id").alias("_id"), F.col("_one._key").alias("_text")), "set_id")
+        texts = (documents.select("doc_id", "text", text_key(F.col("text")).alias("_key"))
+                 .join(named, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text"))).select("block", "set_id", "text"))
+        return by_group(texts, "block").mapInPandas(lambda b: _exact_links(b, percent), "a long, b long")
+
+    banded = sets.select("set_id", F.lit(1).alias("load"), F.explode("bands").alias("band"))
+    likely = connected_components(links_within_groups(banded, "band", by_sketch, most))
+    load = F.ceil(F.col("n_shingles") / LONG).alias("load")
+    members = likely.withColumnRenamed("node", "set_id").join(sets.select("set_id", load), "set_id")
+    linked = connected_components(links_within_groups(members, "component", by_text, most))
 
     of_set = sets.select("set_id", "_one").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
