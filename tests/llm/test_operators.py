@@ -115,6 +115,30 @@ def test_benchmark_windows_hit_where_they_stand(spark):
     assert got[0]["items_sha256"] == hashlib.sha256(b"7").hexdigest()
 
 
+@pytest.mark.parametrize("most_rows", [500_000, 0])
+def test_contamination_matches_brute_force(spark, most_rows):
+    """With broadcast and with shuffled benchmark tables."""
+    items = [(i, prose(60 + i, n)) for i, n in enumerate([13, 14, 40, 5, 1, 0])] + [(9, prose(62, 20)), (9, None)]
+    pieces = [text for _, text in items if text]
+    draw = random.Random(5)
+    texts = [None, ""] + [" ".join(draw.choice([" ".join(draw.choice(pieces).split()[draw.randint(0, 2):]), prose(draw.randint(100, 999), 30)])
+                                   for _ in range(draw.randint(1, 8))) for _ in range(40)]
+    expected = {}
+    for d, text in enumerate(texts):
+        found, hit, ids = (text or "").split(), set(), set()
+        for item, passage in items:
+            wanted = (passage or "").split()
+            size = min(13, len(wanted))
+            windows = {tuple(wanted[i:i + size]) for i in range(len(wanted) - size + 1)} if size else set()
+            for i in range(len(found) - size + 1):
+                if tuple(found[i:i + size]) in windows:
+                    hit.update(range(i, i + size))
+                    ids.add(str(item))
+        expected[d] = (len(found), len(hit), hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest())
+    got = contamination(documents(spark, texts), benchmark(spark, items), most_rows=most_rows).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items_sha256"]) for r in got} == expected
+
+
 def test_near_duplicates_link_through_others(spark):
     base = prose(11, 200).split()
     texts = [" ".join(base[i:i + 150]) for i in (0, 8, 16, 50)] + [prose(12, 150), " ".join(base[:150]).upper().replace("É", "é"), "a b c", "A  B\nC", None]

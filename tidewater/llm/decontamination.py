@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import parts_for, read_table, sha256_text, text_key, words
+from tidewater.llm.common import read_table, sha256_text, text_key, words, written
 
 
 def _run(left: Column, right: Column) -> Column:
@@ -25,60 +22,58 @@ def _around(all_words: str, place: Column, reach: int) -> list[Column]:
             F.slice(all_words, place + 2, F.lit(reach)).alias("after")]
 
 
-def rarest_terms(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _small(table: DataFrame, most_rows: int) -> DataFrame:
+    """Have a written table handed to every task if it has few rows; leave the join to Spark otherwise."""
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
+def rarest_terms(documents: DataFrame, items: DataFrame, window: int, most_rows: int) -> DataFrame:
     """The rarest word of every window of every item, with its surroundings.
 
     ``items`` has ``item_id, _words``.  Words are ranked by their number of
     occurrences in ``documents``; neighbouring windows mostly share their
     rarest word, so few terms are left.
     """
-    vocabulary = items.select(F.explode("_words").alias("term")).distinct()
+    vocabulary = written(items.select(F.explode("_words").alias("term")).distinct(), "vocabulary")
     seen = (documents.select(F.explode(words(F.col("text"))).alias("term"))
-            .join(F.broadcast(vocabulary), "term").groupBy("term").agg(F.count(F.lit(1)).alias("uses")))
+            .join(_small(vocabulary, most_rows), "term").groupBy("term").agg(F.count(F.lit(1)).alias("uses")))
     length = F.size("_words")
     spans = (items.withColumn("_start", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), length - window))))
              .withColumn("place", F.explode(F.sequence(F.col("_start"), F.least(F.col("_start") + window, length) - 1)))
              .withColumn("term", F.get("_words", F.col("place"))))
     rank = F.struct(F.coalesce("uses", F.lit(0)), "term", "place")
-    ways_in = (spans.join(F.broadcast(seen), "term", "left").groupBy("item_id", "_words", "_start")
+    ways_in = (spans.join(seen, "term", "left").groupBy("item_id", "_words", "_start")
                .agg(F.min_by("place", rank).alias("place")).select("item_id", "_words", "place").distinct())
     return ways_in.select("item_id", F.get("_words", F.col("place")).alias("term"),
                           F.least(length, F.lit(window)).alias("needed"),
                           *_around("_words", F.col("place"), window - 1))
 
 
-def postings(documents: DataFrame, terms: list[str], reach: int) -> DataFrame:
-    """Positional postings of ``terms`` with the words around them.
+def postings(documents: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
+    """Positional postings of ``terms(term)`` with the words around them.
 
-    One row per occurrence, and one row with null posting columns for a
-    document without any, so that every document stays in the index.
+    One row per occurrence, and one for the end of each document, under the
+    term ``""``, so that every document stays in the index.
     """
-    places = F.filter(F.transform("_words", lambda w, i: F.when(w.isin(terms), i)), lambda i: i.isNotNull())
-    entry = lambda i: F.struct(i.alias("at"), F.get("_words", i).alias("term"), *_around("_words", i, reach))
+    every_word = F.posexplode(F.concat("_words", F.array(F.lit("")))).alias("at", "term")
     return (documents.withColumn("_words", words(F.col("text")))
-            .select("_row", "doc_id", "_key", F.size("_words").cast("long").alias("n_words"), places.alias("_places"), "_words")
-            .select("_row", "doc_id", "_key", "n_words", F.explode_outer(F.transform("_places", entry)).alias("_p"))
-            .select("_row", "doc_id", "_key", "n_words", "_p.*"))
-
-
-def _blocks(items: DataFrame, most_words: int) -> Iterator[DataFrame]:
-    """The items in parts small enough to hand to every task."""
-    total = items.agg(F.coalesce(F.sum(F.size("_words")), F.lit(0))).first()[0]
-    parts = parts_for(total, most_words)
-    for part in range(parts):
-        yield items.where(F.pmod(F.xxhash64("item_id", "_words"), F.lit(parts)) == part) if parts > 1 else items
+            .select("_row", "doc_id", "_key", "_words", every_word).join(terms, "term")
+            .select("_row", "doc_id", "_key", F.size("_words").cast("long").alias("n_words"), "at", "term",
+                    *_around("_words", F.col("at"), reach)))
 
 
 def match_items(documents: DataFrame, benchmark: DataFrame, window: int = 13, near_share: float = 0.7,
-                block_words: int = 50_000) -> DataFrame:
+                most_rows: int = 500_000) -> DataFrame:
     """Where windows of benchmark items stand in documents, word for word or nearly.
 
-    A positional index over the documents holds the postings of the rarest
-    term of each item window.  An item's and a document's posting meet at equal
-    terms; the words around both, compared by relative position, give the run
-    of equal words.  A run of a whole window is an exact match; a place where
-    ``near_share`` of the surrounding item words stand in place is a near one.
-    A large benchmark is taken in blocks of ``block_words`` words.
+    A positional index over the documents, written once for all items, holds
+    the postings of the rarest term of each item window.  An item's and a
+    document's posting meet at equal terms; the words around both, compared by
+    relative position, give the run of equal words.  A run of a whole window is
+    an exact match; a place where ``near_share`` of the surrounding item words
+    stand in place is a near one.  The documents are read twice, however large
+    the benchmark; its tables are broadcast up to ``most_rows`` rows and
+    shuffled beyond.
 
     Returns one row per document (``_row`` tells repeated rows apart):
     ``spans``, the distinct ``(start, end)`` of exact runs; ``items``, their
@@ -88,32 +83,26 @@ def match_items(documents: DataFrame, benchmark: DataFrame, window: int = 13, ne
                             F.monotonically_increasing_id().alias("_row"))
     items = (benchmark.where(F.col("item_id").isNotNull())
              .select("item_id", words(F.col("text")).alias("_words")).where(F.size("_words") > 0).distinct())
-    found = []
-    for block in _blocks(items, block_words):
-        ways_in = rarest_terms(documents, block, window).checkpoint()
-        terms = [r["term"] for r in ways_in.select("term").distinct().collect()]
-        index = postings(rows, terms or [""], window - 1)
-        test = F.broadcast(ways_in.select("term", "item_id", "needed", F.col("before").alias("_b"), F.col("after").alias("_a")))
-        back, forth = _run(F.col("before"), F.col("_b")), _run(F.col("after"), F.col("_a"))
-        in_place = sum((F.size(F.filter(F.zip_with(mine, theirs, lambda x, y: x == y), lambda same: same))
-                        for mine, theirs in (("before", "_b"), ("after", "_a"))), F.lit(1))
-        exact = (F.col("_back") + F.col("_forth") + 1) >= F.col("needed")
-        near = ~exact & (F.col("_in_place") >= near_share * (F.size("_b") + F.size("_a") + 1))
-        hits = (index.join(test, "term", "left")
-                .withColumn("_back", back).withColumn("_forth", forth).withColumn("_in_place", in_place)
-                .groupBy("_row", "doc_id", "_key", "n_words")
-                .agg(F.collect_set(F.when(exact, F.struct((F.col("at") - F.col("_back")).alias("start"),
-                                                          (F.col("at") + F.col("_forth") + 1).alias("end")))).alias("spans"),
-                     F.collect_set(F.when(exact, F.col("item_id"))).alias("items"),
-                     F.collect_set(F.when(near, F.col("item_id"))).alias("near_items")))
-        found.append(hits)
-    if len(found) == 1:
-        return found[0]
-    return reduce(DataFrame.union, found).groupBy("_row", "doc_id", "_key", "n_words").agg(
-        *[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("spans", "items", "near_items")])
-
-
-def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
+    ways_in = written(rarest_terms(documents, items, window, most_rows), "ways-in")
+    end = documents.sparkSession.range(1).select(F.lit("").alias("term"))
+    terms = written(ways_in.select("term").distinct().union(end), "terms")
+    index = written(postings(rows, _small(terms, most_rows), window - 1), "postings")
+    test = _small(ways_in.select("term", "item_id", "needed", F.col("before").alias("_b"), F.col("after").alias("_a")), most_rows)
+    back, forth = _run(F.col("before"), F.col("_b")), _run(F.col("after"), F.col("_a"))
+    in_place = sum((F.size(F.filter(F.zip_with(mine, theirs, lambda x, y: x == y), lambda same: same))
+                    for mine, theirs in (("before", "_b"), ("after", "_a"))), F.lit(1))
+    exact = (F.col("_back") + F.col("_forth") + 1) >= F.col("needed")
+    near = ~exact & (F.col("_in_place") >= near_share * (F.size("_b") + F.size("_a") + 1))
+    return (index.join(test, "term", "left")
+            .withColumn("_back", back).withColumn("_forth", forth).withColumn("_in_place", in_place)
+            .groupBy("_row", "doc_id", "_key", "n_words")
+            .agg(F.collect_set(F.when(exact, F.struct((F.col("at") - F.col("_back")).alias("start"),
+                                                      (F.col("at") + F.col("_forth") + 1).alias("end")))).alias("spans"),
+                 F.collect_set(F.when(exact, F.col("item_id"))).alias("items"),
+                 F.collect_set(F.when(near, F.col("item_id"))).alias("near_items")))
+
+
+def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13, most_rows: int = 500_000) -> DataFrame:
     """How much of each document repeats benchmark items.
 
     A document is contaminated when words inside occurrences of item windows
@@ -131,7 +120,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13)
             F.greatest(seen["upto"], s["end"]).cast("int").alias("upto")),
         lambda seen: seen["words"].cast("long"))
     ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
-    return (match_items(documents, benchmark, window)
+    return (match_items(documents, benchmark, window, most_rows=most_rows)
             .withColumn("n_hit", covered)
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     sha256_text(ids).alias("items_sha256"),
