@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -18,7 +19,7 @@ from tidewater.llm.mixing import apportion, mix_documents
 from tidewater.llm.near_duplicates import banding, group_near_duplicates, links_within_groups
 from tidewater.llm.pii import find_personal_data, fixed_spans, redacted, train_spans
 from tidewater.llm.repeated_text import cut_repeated_text
-from tidewater.llm.token_counts import TokenTotals
+from tidewater.llm.token_counts import TokenTotals, token_totals_after
 from tidewater.llm.toxicity import score_documents, train_toxicity
 from tidewater.llm.url_filter import filter_urls, page_outcomes
 from tidewater.llm.vector_search import nearest_vectors
@@ -301,6 +302,17 @@ def test_token_totals_add_up_and_ignore_repeated_batches(spark, tmp_path):
     assert [tuple(r) for r in totals.totals().collect()] == [("a", "en", "v1", 2, 32, 9)]
 
 
+def test_tokens_of_changed_texts_add_up(spark, tmp_path):
+    """One token for each byte, and one for two made-up pairs: totals after changes equal a count of what is left."""
+    vocabulary = tmp_path / "pairs.ranks"
+    tokens = [bytes([b]) for b in range(256)] + [b"ba", b"ke"]
+    vocabulary.write_text("".join(f"{base64.b64encode(t).decode()} {i}\n" for i, t in enumerate(tokens)))
+    rows = lambda *r: spark.createDataFrame(r, "source string, lang string, text string, sign int")
+    revised = rows(("a", "en", "bake", -1), ("a", "en", "bakes", 1), ("b", None, "x", -1))
+    batches = [("new", rows(("a", "en", "bake", 1), ("a", "en", None, 1), ("b", None, "x", 1))), ("revised", revised), ("revised", revised)]
+    assert [tuple(r) for r in token_totals_after(spark, batches, str(vocabulary)).collect()] == [("a", "en", "pairs.ranks", 2, 5, 3)]
+
+
 @pytest.fixture(scope="module")
 def clean(spark):
     """Redacts lines by a model that has seen ordinary prose only."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -105,21 +105,33 @@ class TokenTotals:
                 .where("documents <> 0 or characters <> 0 or tokens <> 0"))
 
 
-def document_changes(documents: DataFrame, vocabulary: str, sign: int = 1) -> DataFrame:
-    """One signed change for each document, as it comes (1) or goes (-1)."""
-    return count_tokens(documents.select("source", "lang", "text"), vocabulary).select(
-        "source", "lang", F.lit(os.path.basename(vocabulary)).alias("tokenizer"), F.lit(sign).alias("sign"),
+def text_changes(texts: DataFrame, vocabulary: str) -> DataFrame:
+    """The signed counts of ``texts(source, lang, text, sign)``."""
+    return count_tokens(texts.select("source", "lang", "text", "sign"), vocabulary).select(
+        "source", "lang", F.lit(os.path.basename(vocabulary)).alias("tokenizer"), "sign",
         F.coalesce(F.length("text"), F.lit(0)).alias("characters"), "tokens")
 
 
-def token_totals_job(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Token totals of all documents, by source, language and tokenizer version.
+def default_vocabulary() -> str:
+    """The byte-level rank file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def token_totals_after(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]], vocabulary: str | None = None) -> DataFrame:
+    """Token totals by source, language and tokenizer version after some batches of changes.
 
-    ``vocabulary`` is a byte-level rank file; by default the one in the folder
-    that ``TOKENIZER_DIR`` names.  Null sources and languages form groups of
+    Each batch has a name and rows ``source, lang, text, sign``: 1 for a text
+    that comes, -1 for one that goes, both for a revised one.  A name that
+    comes again changes nothing.  Null sources and languages form groups of
     their own.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     totals = TokenTotals(spark, fresh_path(spark, "token-totals"))
-    totals.commit("documents", document_changes(read_table(spark, data_dir, "documents"), vocabulary))
+    for name, changes in batches:
+        totals.commit(name, text_changes(changes, vocabulary or default_vocabulary()))
     return totals.totals()
+
+
+def token_totals_job(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token totals of all documents, by source, language and tokenizer version."""
+    arrived = read_table(spark, data_dir, "documents").withColumn("sign", F.lit(1))
+    return token_totals_after(spark, [("documents", arrived)], vocabulary)
