@@ -116,6 +116,18 @@ def test_kmeans_laws_with_repeated_points(spark):
     assert one[0][4] == pytest.approx(inertia, rel=1e-9)
 
 
+def test_kmeans_settles_on_all_points_where_the_starts_see_merged_ones(spark, monkeypatch):
+    monkeypatch.setattr(K, "MANY_POINTS", 50)
+    arr = np.random.default_rng(6).normal(0, 1, (400, 2))
+    df = spark.createDataFrame([tuple(map(float, p)) for p in arr], "a double, b double")
+    rows = K.kmeans(df, ["a", "b"], 3, starts=2).collect()
+    cent = np.array([r[2:4] for r in rows])
+    assign = ((arr[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert [r["size"] for r in rows] == np.bincount(assign).tolist()
+    for i in range(3):
+        assert np.allclose(arr[assign == i].mean(axis=0), cent[i], atol=1e-6)
+
+
 def test_kmeans_fewer_distinct_points_than_k(spark):
     df = spark.createDataFrame([(0.0, 0.0)] * 5 + [(1.0, 1.0)] * 3, "a double, b double")
     fit = K.kmeans(df, ["a", "b"], 3, starts=2).collect()
