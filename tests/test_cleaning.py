@@ -99,3 +99,10 @@ def test_schema_is_validated(spark):
     bad = spark.createDataFrame([(1,)], "voyage_id int")
     with pytest.raises(ValueError):
         validate_schema(bad, PASSENGER_SCHEMA, "passengers")
+
+
+def test_repeats_are_counted_without_moving_whole_rows(spark):
+    df = spark.createDataFrame([("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("a", "a", None)], "note string, other string, x double")
+    found = P.duplicate_count(df)
+    assert tuple(found.first()) == (4, 3, 1)
+    assert "hashpartitioning(note" not in found._jdf.queryExecution().toString()

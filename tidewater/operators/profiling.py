@@ -81,10 +81,24 @@ def missing_summary(df: DataFrame, places: int = 2) -> DataFrame:
         F.row_number().over(w).cast("int").alias("rank"))
 
 
+def _column_hashes(cols: Sequence[str], half: int) -> list[Column]:
+    """A hash of each column's value and place; ``half`` is 0 or 1 for two independent ones."""
+    return [F.xxhash64(F.lit(2 * i + half), F.col(n)) for i, n in enumerate(cols)]
+
+
+def row_fingerprint(cols: Sequence[str]) -> list[Column]:
+    """The two halves of a 128-bit fingerprint: equal for equal rows, nulls included.
+
+    Counting repeats by fingerprint keeps two numbers per row in memory and
+    shuffles them, not the row.  Two different rows are taken for equal with a
+    probability of 2^-128.
+    """
+    return [reduce(Column.bitwiseXOR, _column_hashes(cols, half)).alias(f"_print_{half}") for half in (0, 1)]
+
+
 def duplicate_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """rows, distinct rows and repeats beyond the first copy; nulls compare equal."""
-    cols = list(cols or df.columns)
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    distinct = df.groupBy(*row_fingerprint(cols or df.columns)).agg(F.count(F.lit(1)).alias("_c"))
     return distinct.agg(F.sum("_c").cast("bigint").alias("rows"),
                         F.count(F.lit(1)).alias("distinct_rows")).select(
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
@@ -102,7 +116,7 @@ def duplicate_sensitivity(df: DataFrame) -> DataFrame:
     taken for equal with a probability of 2^-128.
     """
     names = df.columns
-    hashes = [F.xxhash64(F.lit(2 * i + half), F.col(n)).alias(f"{'ab'[half]}{i}") for half in (0, 1) for i, n in enumerate(names)]
+    hashes = [h.alias(f"{'ab'[half]}{i}") for half in (0, 1) for i, h in enumerate(_column_hashes(names, half))]
     hashed = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_c")).select("_c", *hashes)
     nothing = F.lit(0).cast("long")
     halves = {h: [F.col(f"{h}{i}") for i in range(len(names))] for h in "ab"}
