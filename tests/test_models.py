@@ -148,3 +148,15 @@ def test_mean_interval_agrees_with_plain_resampling(spark):
             plain = np.array([rng.choice(v, len(v)).mean() for _ in range(2000)])
             assert 0.5 < (plain < r["lower"]).mean() * 100 < 6 and 94 < (plain < r["upper"]).mean() * 100 < 99.5
     assert found[None, 3]["lower"] == found[None, 3]["upper"] == found[None, 3]["mean"]
+
+
+def test_kmeans_moves_all_starts_in_the_same_passes(spark, monkeypatch):
+    passes = []
+    count_pass = K.clustering_kernel.nearest_sums
+    monkeypatch.setattr(K.clustering_kernel, "nearest_sums", lambda *a: passes.append(len(a[1])) or count_pass(*a))
+    arr = np.random.default_rng(7).normal(0, 1, (300, 2))
+    df = spark.createDataFrame([tuple(map(float, p)) for p in arr], "a double, b double")
+    inertia = {r["k"]: r["inertia"] for r in K.elbow(df, ["a", "b"], range(1, 5), starts=6).collect()}
+    assert passes[0] == 1 + 3 * 6
+    assert inertia[1] == pytest.approx(((arr - arr.mean(axis=0)) ** 2).sum())
+    assert inertia[4] < inertia[3] < inertia[2] < inertia[1]
