@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from tidewater.operators import profiling as P
 from tidewater.operators.cleaning import drop_duplicates
 
 
@@ -22,3 +25,21 @@ def test_repeated_rows_meet_before_they_are_folded(spark):
         steps = _steps(found)
         assert steps.rfind("HashAggregate") < steps.rfind("Exchange hashpartitioning")
         assert found.count() == len(df.toPandas().drop_duplicates(cols))
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 300_000])
+def test_sensitivity_sends_a_row_once_for_half_of_the_columns(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(P, "ROWS_PER_TASK", rows_per_task)
+    df = _rows(spark)
+    table = df.toPandas()
+    expected = {left_out: len(table) - len(table.drop_duplicates([c for c in table if c != left_out])) for left_out in [None, *table]}
+    assert {r["left_out"]: r["duplicates"] for r in P.duplicate_sensitivity(df).collect()} == expected
+    if rows_per_task > 1:
+        steps = _steps(P._repeats_without(df, [0, 1], [2, 3], whole=True))
+        assert steps.rfind("Generate") < steps.rfind("Exchange hashpartitioning(_key")
+
+
+def test_sensitivity_of_one_column_and_of_no_rows(spark):
+    one = spark.createDataFrame([(1,), (1,), (None,)], "a int")
+    assert {r["left_out"]: r["duplicates"] for r in P.duplicate_sensitivity(one).collect()} == {None: 1, "a": 2}
+    assert {r["duplicates"] for r in P.duplicate_sensitivity(_rows(spark).limit(0)).collect()} == {0}

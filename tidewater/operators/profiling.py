@@ -24,6 +24,9 @@ from tidewater.operators.common import (
 )
 from tidewater.operators.quantiles import exact_quantiles_wide
 
+#: Rows whose fingerprints, one for each column left out, fit well into the memory of a task.
+ROWS_PER_TASK = 300_000
+
 
 def _is_missing(df: DataFrame, name: str):
     c = F.col(name)
@@ -106,27 +109,50 @@ def duplicate_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
         (F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("duplicates"))
 
 
+def _halves(df: DataFrame) -> tuple[list[int], list[int]]:
+    """Places of the columns in two parts, such that both have columns with many values."""
+    known = df.agg(*[F.approx_count_distinct(F.col(n)) for n in df.columns]).first()
+    ranked = sorted(range(len(known)), key=lambda i: (-known[i], i))
+    return sorted(ranked[0::4] + ranked[3::4]), sorted(ranked[1::4] + ranked[2::4])
+
+
+def _repeats_without(df: DataFrame, left_out: Sequence[int], shared: Sequence[int], whole: bool) -> DataFrame:
+    """``(column, duplicates)`` for each column of ``left_out``, and for -1 with all columns if ``whole``.
+
+    Rows that agree but for one of these columns agree in all ``shared`` ones, so
+    they meet in one task by these, and each row is sent once however many columns
+    are tried.  Where a task would get too many rows that way, fingerprints are
+    sent instead, one for each column tried.
+    """
+    names = df.columns
+    keyed = df.withColumn("_key", F.xxhash64(F.lit(0), *[F.col(names[i]) for i in shared]))
+    rows, largest = keyed.groupBy("_key").count().agg(F.sum("count"), F.max("count")).first()
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), (rows or 0) // ROWS_PER_TASK)
+    together = keyed.repartition(parts, "_key") if (largest or 0) <= ROWS_PER_TASK else keyed
+    hashes = [_column_hashes(names, half) for half in (0, 1)]
+    prints = together.select("_key", *[h.alias(f"{'ab'[half]}{i}") for half in (0, 1) for i, h in enumerate(hashes[half])])
+    whole_row = [reduce(Column.bitwiseXOR, [F.col(f"{half}{i}") for i in range(len(names))]) for half in "ab"]
+    tried = [F.struct(F.lit(i).alias("column"), *[w.bitwiseXOR(F.col(f"{half}{i}")).alias(half) for half, w in zip("ab", whole_row)])
+             for i in left_out]
+    if whole:
+        tried.append(F.struct(F.lit(-1).alias("column"), *[w.alias(half) for half, w in zip("ab", whole_row)]))
+    counted = prints.select("_key", F.inline(F.array(*tried))).groupBy("_key", "column", "a", "b").agg(F.count(F.lit(1)).alias("c"))
+    return counted.groupBy("column").agg((F.sum("c") - F.count(F.lit(1))).alias("duplicates"))
+
+
 def duplicate_sensitivity(df: DataFrame) -> DataFrame:
     """Repeat counts with all columns and with each column left out in turn.
 
     Rows are compared by 128-bit fingerprints: the exclusive or of one hash per
     column and place.  Taking a column's hash out again gives the fingerprint of
-    the row without it, so after whole repeats are folded only one fingerprint per
-    left-out column is shuffled, not a copy of the row.  Two different rows are
-    taken for equal with a probability of 2^-128.
+    the row without it.  Two different rows are taken for equal with a
+    probability of 2^-128.
     """
-    names = df.columns
-    hashes = [h.alias(f"{'ab'[half]}{i}") for half in (0, 1) for i, h in enumerate(_column_hashes(names, half))]
-    hashed = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_c")).select("_c", *hashes)
-    nothing = F.lit(0).cast("long")
-    halves = {h: [F.col(f"{h}{i}") for i in range(len(names))] for h in "ab"}
-    listed = F.array(*[F.struct(a.alias("a"), b.alias("b")) for a, b in [(nothing, nothing), *zip(*halves.values())]])
-    prints = (hashed.select("_c", *[reduce(Column.bitwiseXOR, columns).alias(f"_{h}") for h, columns in halves.items()],
-                            F.posexplode(listed).alias("column", "_hash"))
-              .select("column", "_c", F.col("_a").bitwiseXOR(F.col("_hash.a")).alias("a"), F.col("_b").bitwiseXOR(F.col("_hash.b")).alias("b")))
-    counted = prints.groupBy("column", "a", "b").agg(F.sum("_c").alias("c"))
-    repeats = counted.groupBy("column").agg((F.sum("c") - F.count(F.lit(1))).alias("duplicates"))
-    labels = df.sparkSession.createDataFrame([(i, n) for i, n in enumerate([None, *names])], "column int, left_out string")
+    first, second = _halves(df)
+    repeats = _repeats_without(df, first, second, whole=True)
+    if second:
+        repeats = repeats.unionByName(_repeats_without(df, second, first, whole=False))
+    labels = df.sparkSession.createDataFrame([(i - 1, n) for i, n in enumerate([None, *df.columns])], "column int, left_out string")
     return (labels.join(repeats, "column", "left")
             .select("left_out", F.coalesce(F.col("duplicates"), F.lit(0)).cast("bigint").alias("duplicates")))
 
