@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.operators import profiling as P
 from tidewater.operators.cleaning import drop_duplicates
+from tidewater.operators.readings import spikes
 
 
 def _steps(df) -> str:
@@ -43,3 +46,11 @@ def test_sensitivity_of_one_column_and_of_no_rows(spark):
     one = spark.createDataFrame([(1,), (1,), (None,)], "a int")
     assert {r["left_out"]: r["duplicates"] for r in P.duplicate_sensitivity(one).collect()} == {None: 1, "a": 2}
     assert {r["duplicates"] for r in P.duplicate_sensitivity(_rows(spark).limit(0)).collect()} == {0}
+
+
+def test_spikes_are_chosen_from_written_values_without_another_shuffle(spark):
+    hours = pd.date_range("2020-01-01", periods=60, freq="D")
+    rows = [(1, t.to_pydatetime(), 500.0 if i == 30 else float(i % 3), None) for i, t in enumerate(hours)]
+    found = spikes(spark.createDataFrame(rows, "series_id long, observed_at timestamp, value double, flag string"))
+    assert "Exchange hashpartitioning" not in _steps(found)
+    assert found.agg(F.max("value"), F.count("value")).first() == (500.0, 1)

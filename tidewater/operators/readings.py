@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.common import join_groups
 from tidewater.operators.quantiles import exact_quantiles_wide
+from tidewater.session import written
 
 KEY = ["series_id", "observed_at"]
 SENTINEL = -999.99
@@ -138,13 +139,17 @@ def spikes(current: DataFrame, factor: float = 10.0) -> DataFrame:
     ``usual`` is the median of the series in the same calendar quarter of the
     same year (UTC), ``deviation`` the distance from it, and ``spread`` the median
     size of the series' deviations.  A reading is a spike when its deviation is
-    more than ``factor`` spreads (and 1e-6) wide.  Reads ``current`` several times.
+    more than ``factor`` spreads (and 1e-6) wide.  Reads ``current`` several times;
+    the usual values are written once, as both the spread and the choice need them,
+    and so are the few spreads, which lets Spark send them to the readings.
     """
-    valued = current.where(F.col("value").isNotNull()).withColumn("_quarter", F.date_trunc("quarter", "observed_at"))
+    valued = (current.where(F.col("value").isNotNull())
+              .select(*KEY, "value", "flag", F.date_trunc("quarter", "observed_at").alias("_quarter")))
     quarter = ["series_id", "_quarter"]
     usual = exact_quantiles_wide(valued, quarter, {"usual": 0.5}).drop("n")
-    placed = join_groups(valued, usual, quarter).withColumn("deviation", F.col("value") - F.col("usual"))
-    spread = exact_quantiles_wide(placed.select("series_id", F.abs("deviation").alias("value")), ["series_id"], {"spread": 0.5}).drop("n")
+    placed = written(join_groups(valued, usual, quarter).drop("_quarter"), "usual-values").withColumn("deviation", F.col("value") - F.col("usual"))
+    sizes = placed.select("series_id", F.abs("deviation").alias("value"))
+    spread = written(exact_quantiles_wide(sizes, ["series_id"], {"spread": 0.5}).drop("n"), "spreads")
     return (join_groups(placed, spread, ["series_id"])
             .where(F.abs("deviation") > factor * F.col("spread") + 1e-6)
             .select(*KEY, "value", "flag", "usual", "deviation", "spread"))

@@ -73,7 +73,7 @@ def readings_late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_spikes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings to look at before they distort monthly means and forecasts."""
-    return R.spikes(written(current_readings(spark, data_dir), "current_readings"))
+    return R.spikes(written(current_readings(spark, data_dir).select(*R.KEY, "value", "flag"), "current_readings"))
 
 
 def monthly_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
