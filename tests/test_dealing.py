@@ -30,6 +30,14 @@ def test_repeated_rows_meet_before_they_are_folded(spark):
         assert found.count() == len(df.toPandas().drop_duplicates(cols))
 
 
+def test_fingerprints_meet_before_they_are_counted(spark):
+    df = _rows(spark)
+    found = P.duplicate_count(df)
+    steps = _steps(found)
+    assert steps.rfind("HashAggregate") < steps.rfind("Exchange hashpartitioning")
+    assert found.first()["distinct_rows"] == len(df.toPandas().drop_duplicates())
+
+
 @pytest.mark.parametrize("rows_per_task", [1, 300_000])
 def test_sensitivity_sends_a_row_once_for_half_of_the_columns(spark, monkeypatch, rows_per_task):
     monkeypatch.setattr(P, "ROWS_PER_TASK", rows_per_task)

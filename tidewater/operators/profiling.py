@@ -99,9 +99,18 @@ def row_fingerprint(cols: Sequence[str]) -> list[Column]:
     return [reduce(Column.bitwiseXOR, _column_hashes(cols, half)).alias(f"_print_{half}") for half in (0, 1)]
 
 
+def by_fingerprint(df: DataFrame, cols: Sequence[str], *others: Column) -> DataFrame:
+    """Fingerprints of the rows, with ``others`` beside them, dealt out so that equal ones meet before they are counted.
+
+    A task then holds the fingerprints of one shuffle partition, not those of a
+    whole input split, which may be a large file.
+    """
+    return df.select(*row_fingerprint(cols), *others).repartition("_print_0", "_print_1")
+
+
 def duplicate_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """rows, distinct rows and repeats beyond the first copy; nulls compare equal."""
-    distinct = df.groupBy(*row_fingerprint(cols or df.columns)).agg(F.count(F.lit(1)).alias("_c"))
+    distinct = by_fingerprint(df, cols or df.columns).groupBy("_print_0", "_print_1").agg(F.count(F.lit(1)).alias("_c"))
     return distinct.agg(F.sum("_c").cast("bigint").alias("rows"),
                         F.count(F.lit(1)).alias("distinct_rows")).select(
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
