@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators import cleaning, distributions, quantiles, sarima_kernel, timeseries
 from tidewater.operators import profiling as P
 from tidewater.operators.cleaning import drop_duplicates
 from tidewater.operators.readings import spikes
@@ -62,3 +64,10 @@ def test_spikes_are_chosen_from_written_values_without_another_shuffle(spark):
     found = spikes(spark.createDataFrame(rows, "series_id long, observed_at timestamp, value double, flag string"))
     assert "Exchange hashpartitioning" not in _steps(found)
     assert found.agg(F.max("value"), F.count("value")).first() == (500.0, 1)
+
+
+def test_more_rows_are_dealt_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    table = spark.range(200).select((F.col("id") % 50).alias("a"))
+    found = drop_duplicates(table)
+    assert found.rdd.getNumPartitions() >= 20 and found.count() == 50
