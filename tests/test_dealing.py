@@ -71,3 +71,12 @@ def test_more_rows_are_dealt_into_more_parts(spark, monkeypatch):
     table = spark.range(200).select((F.col("id") % 50).alias("a"))
     found = drop_duplicates(table)
     assert found.rdd.getNumPartitions() >= 20 and found.count() == 50
+
+
+def test_large_groups_fold_what_lies_between_the_brackets(spark):
+    values = spark.range(50_000).select(F.lit("x").alias("g"), (F.col("id") * 0.5).alias("v"))
+    probs = [0.25, 0.5]
+    targets = quantiles.rank_brackets(values, ["g"], probs, 1000)
+    assert quantiles._folded(values, targets, ["g"], probs, 1000).distinct().count() < 2_000
+    found = quantiles.exact_quantiles_long(values, ["g"], probs, value="v", accuracy=1000).orderBy("p").collect()
+    assert [r["quantile"] for r in found] == [49_999 * 0.5 * p for p in probs]
