@@ -80,3 +80,9 @@ def test_large_groups_fold_what_lies_between_the_brackets(spark):
     assert quantiles._folded(values, targets, ["g"], probs, 1000).distinct().count() < 2_000
     found = quantiles.exact_quantiles_long(values, ["g"], probs, value="v", accuracy=1000).orderBy("p").collect()
     assert [r["quantile"] for r in found] == [49_999 * 0.5 * p for p in probs]
+
+
+def test_facts_of_few_groups_are_sent_to_the_values(spark):
+    table = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").cast("double").alias("x"))
+    plan = distributions.histogram_fixed(table, ["x"], keys=["g"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
