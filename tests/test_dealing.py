@@ -86,3 +86,12 @@ def test_facts_of_few_groups_are_sent_to_the_values(spark):
     table = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").cast("double").alias("x"))
     plan = distributions.histogram_fixed(table, ["x"], keys=["g"])._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_series_of_like_length_are_fitted_together(monkeypatch):
+    lengths, shocks = [], sarima_kernel._scaled_shocks
+    monkeypatch.setattr(sarima_kernel, "_scaled_shocks", lambda w, *rest: lengths.append(len(w)) or shocks(w, *rest))
+    noise = np.random.default_rng(1)
+    series = [noise.normal(size=n).cumsum() for n in [400] * 40 + [60] * 100]
+    sarima_kernel.fit_each(series, [sarima_kernel.STANDARD] * len(series), 12, 26, most_steps=0)
+    assert lengths[0] < 60
