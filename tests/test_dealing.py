@@ -88,6 +88,14 @@ def test_facts_of_few_groups_are_sent_to_the_values(spark):
     assert "BroadcastHashJoin" in plan
 
 
+def test_series_steps_read_their_input_once(spark):
+    days = spark.range(900).select(F.lit(1).alias("series_id"), F.timestamp_seconds(F.col("id") * 86_400).alias("observed_at"),
+                                   F.col("id").cast("double").alias("value"))
+    naive = timeseries.seasonal_naive(timeseries.holdout_split(timeseries.monthly_series(days), h=6))
+    assert naive._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert naive.count() == 6
+
+
 def test_series_of_like_length_are_fitted_together(monkeypatch):
     lengths, shocks = [], sarima_kernel._scaled_shocks
     monkeypatch.setattr(sarima_kernel, "_scaled_shocks", lambda w, *rest: lengths.append(len(w)) or shocks(w, *rest))
