@@ -152,7 +152,7 @@ def _improvement(split: DataFrame) -> DataFrame:
 
 
 def forecast_improvement_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _improvement(holdout_split_job(spark, data_dir))
+    return _improvement(written(holdout_split_job(spark, data_dir), "holdout_split"))
 
 
 def forecast_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
