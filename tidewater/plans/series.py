@@ -20,7 +20,7 @@ from tidewater.operators import readings as R
 from tidewater.operators import timeseries as TS
 from tidewater.operators.quantiles import exact_quantiles_wide
 from tidewater.plans.cleaned import source_key
-from tidewater.session import fresh_path, work_path, written
+from tidewater.session import work_path, written
 from tidewater.sources.freshness import source_files
 from tidewater.sources.store import SnapshotTable
 from tidewater.sources.tables import read_readings, read_stations, table_path
@@ -174,15 +174,13 @@ def series_trend_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_outlook_job(spark: SparkSession, data_dir: str, months: int = 24) -> DataFrame:
     """Forecast every series past its last month with the method that did better on its holdout.
 
-    The monthly series are written once: the comparison and the new fit to
-    all months both read them.  A series whose new fit fails, or that has no
+    The monthly series are written once, with their holdout marked: the comparison
+    and the new fit to all months both read them.  A series whose new fit fails, or that has no
     comparison, repeats its last twelve months and has no bounds.
     """
-    path = fresh_path(spark, "monthly_series")
-    monthly_series_job(spark, data_dir).write.parquet(path)
-    monthly = spark.read.parquet(path)
-    better = _improvement(TS.holdout_split(monthly, h=HOLDOUT)).where("model_mae < naive_mae").select("series_id")
-    ahead = TS.with_following_months(monthly, months)
+    split = written(holdout_split_job(spark, data_dir), "holdout_split")
+    better = _improvement(split).where("model_mae < naive_mae").select("series_id")
+    ahead = TS.with_following_months(split.select("series_id", "period", "value"), months)
     model = (FC.sarima_forecast(ahead.join(better, "series_id", "left_semi"), season=SEASON).where("status = 'ok'")
              .select("series_id", "step", F.col("forecast").alias("_model"), "lower", "upper"))
     return (TS.seasonal_naive(ahead, season=SEASON).join(model, ["series_id", "step"], "left")
