@@ -73,6 +73,13 @@ def test_more_rows_are_dealt_into_more_parts(spark, monkeypatch):
     assert found.rdd.getNumPartitions() >= 20 and found.count() == 50
 
 
+def test_rows_are_dealt_without_sorting_them_first(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 1)
+    found = drop_duplicates(spark.range(300).select((F.col("id") % 50).alias("a")))
+    # With more parts than this, Spark sorts a task's rows in memory before it writes them.
+    assert found.rdd.getNumPartitions() <= 200 and found.count() == 50
+
+
 def test_large_groups_fold_what_lies_between_the_brackets(spark):
     values = spark.range(50_000).select(F.lit("x").alias("g"), (F.col("id") * 0.5).alias("v"))
     probs = [0.25, 0.5]
